@@ -50,6 +50,18 @@ _ENTRY = T.StructType(
 )
 
 
+def _fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row-per-row generator.
+
+    Catalyst pushes a filter on a derived column below the projection that
+    derives it by inlining the expression, so ``reason IS NULL`` would parse
+    each body several times inside the filter. Filters cannot move below a
+    generator, so after this fence the JSON is parsed once per row, in one
+    projection, whatever filters follow.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _transport_reason(status: Column) -> Column:
     return F.when(status.isNull(), F.lit("transport_error")).when(
         status >= F.lit(400), F.lit("http_error")
@@ -89,12 +101,14 @@ def classify_counts(responses: DataFrame) -> DataFrame:
         F.when(F.col("_bad_json"), F.lit("bad_json")),
         F.when(~F.coalesce(in_range, F.lit(False)), F.lit("no_count")),
     )
-    return typed.select(
-        "run_id",
-        "appid",
-        "fetched_at",
-        F.when(reason.isNull(), F.col("_pc").cast("int")).alias("player_count"),
-        reason.alias("reason"),
+    return _fence(
+        typed.select(
+            "run_id",
+            "appid",
+            "fetched_at",
+            F.when(reason.isNull(), F.col("_pc").cast("int")).alias("player_count"),
+            reason.alias("reason"),
+        )
     )
 
 
@@ -139,7 +153,7 @@ def classify_details(responses: DataFrame) -> DataFrame:
     genres = F.col("_d.genres")
     final = F.col("_d.price_overview.final")
     decoded = reason.isNull()
-    return step3.select(
+    out = step3.select(
         "run_id",
         "appid",
         "fetched_at",
@@ -156,6 +170,7 @@ def classify_details(responses: DataFrame) -> DataFrame:
             & F.coalesce(F.exists(genres, lambda g: g.isNull() | g["description"].isNull()), F.lit(False))
         ).alias("bad_genre"),
     )
+    return _fence(out)
 
 
 DETAILS_COLUMNS = [
