@@ -289,6 +289,10 @@ def games_without_genres(spark: SparkSession, root: str) -> DataFrame:
     return reports.games_without_genres(_games(spark, root), _genres(spark, root))
 
 
+def game_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.game_weekly_trend(_facts(spark, root), _games(spark, root))
+
+
 # --- approximate and predictive ------------------------------------------------
 
 

@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.calendar import (
@@ -343,8 +343,6 @@ def top_games_by_daily_average(facts: DataFrame, games: DataFrame, k: int = 10)
 
 
 def _rank_window():
-    from pyspark.sql import Window
-
     return Window.orderBy(F.desc("avg_playercount_per_day"), F.asc("name"))
 
 
@@ -597,3 +595,52 @@ GAMES_WITHOUT_GENRES_SQL = """
 SELECT g.game_id, g.name FROM game_information g
 WHERE NOT EXISTS (SELECT 1 FROM game_genres gg WHERE gg.game_id = g.game_id)
 """
+
+
+# --- growth ---------------------------------------------------------------
+
+
+def game_weekly_trend(facts: DataFrame, games: DataFrame) -> DataFrame:
+    """Per catalogued game and ISO week (starting Monday): player-hours per
+    sampled day in that week, the same figure of the game's previous sampled
+    week, and the relative change (NULL for a game's first week or when the
+    previous figure is 0).
+
+    The window runs per game over at most one row per week, so no partition
+    grows with the number of samples.
+    """
+    per_day = _known(facts, games).groupBy("game_id", "date").agg(F.sum("playercount").alias("_sum"))
+    weekly = per_day.groupBy("game_id", F.date_trunc("week", F.col("date")).cast("date").alias("week_start")).agg(
+        F.sum("_sum").cast("long").alias("playercount"), F.count(F.lit(1)).alias("days")
+    )
+    avg = weekly.withColumn("avg_playercount_per_day", F.col("playercount") / F.col("days"))
+    prev = F.lag("avg_playercount_per_day").over(Window.partitionBy("game_id").orderBy("week_start"))
+    return avg.select(
+        "game_id",
+        "week_start",
+        "playercount",
+        "days",
+        "avg_playercount_per_day",
+        prev.alias("previous_avg"),
+    ).withColumn(
+        "change",
+        F.try_divide(F.col("avg_playercount_per_day") - F.col("previous_avg"), F.col("previous_avg")),
+    )
+
+
+GAME_WEEKLY_TREND_SQL = """
+WITH w AS (
+  SELECT p.game_id, CAST(date_trunc('week', p.date) AS DATE) AS week_start,
+         sum(p.playercount)::BIGINT AS playercount, count(DISTINCT p.date) AS days
+  FROM playercount p JOIN game_information g ON g.game_id = p.game_id
+  GROUP BY p.game_id, week_start
+), a AS (
+  SELECT *, playercount::DOUBLE / days AS avg_playercount_per_day FROM w
+), l AS (
+  SELECT *, lag(avg_playercount_per_day) OVER (PARTITION BY game_id ORDER BY week_start) AS previous_avg FROM a
+)
+SELECT game_id, week_start, playercount, days, avg_playercount_per_day, previous_avg,
+       CASE WHEN previous_avg IS NULL OR previous_avg = 0 THEN NULL
+            ELSE (avg_playercount_per_day - previous_avg) / previous_avg END AS change
+FROM l
+"""

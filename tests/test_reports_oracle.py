@@ -38,6 +38,7 @@ CASES = [
     ("games_without_genres", reports.GAMES_WITHOUT_GENRES_SQL, False),
     ("missing_hours_per_game", quality.MISSING_HOURS_PER_GAME_SQL, False),
     ("fact_integrity_violations", quality.FACT_INTEGRITY_VIOLATIONS_SQL, False),
+    ("game_weekly_trend", reports.GAME_WEEKLY_TREND_SQL, False),
 ]
 
 
