@@ -138,15 +138,16 @@ def insert_genres(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_samples(spark: SparkSession, root: str) -> DataFrame:
     _, _, details, counts = _batch_parts(spark, root)
-    return inserts.insert_samples(counts, details, _games(spark, root), _facts(spark, root))
+    dates = inserts.batch_dates(_responses(spark, root))
+    return inserts.insert_samples(counts, details, _games(spark, root), _facts(spark, root), dates=dates)
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    counts_c, details_c, details, counts = _batch_parts(spark, root)
+    counts_c, details_c, details, _ = _batch_parts(spark, root)
     games = _games(spark, root)
     added = inserts.winning_details(details, games).select("game_id", "run_id")
-    marked = inserts.accepted_counts(counts, games, added)
-    return rejects.ingest_rejects(counts_c, details_c, marked)
+    marked = inserts.accepted_counts(counts_c, games, added)
+    return rejects.ingest_rejects(marked, details_c)
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:

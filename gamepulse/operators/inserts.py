@@ -22,7 +22,9 @@ from gamepulse.functions.fields import (
     price_overflow_col,
     release_date_col,
 )
+from gamepulse.functions.calendar import bucket_date
 from gamepulse.operators.keys import first_sample_per_hour, game_references, mark_known
+from gamepulse.schemas import COUNT_ENDPOINT
 
 GAME_COLUMNS = ["game_id", "name", "developer", "publisher", "release_date", "price"]
 
@@ -44,8 +46,11 @@ def game_candidates(details: DataFrame) -> DataFrame:
     )
 
 
-def winning_details(details: DataFrame, games: DataFrame) -> DataFrame:
-    """Per app id not in ``games``, its first candidate by (fetched_at, run_id).
+def winning_details(
+    details: DataFrame, games: DataFrame, order: tuple[str, str] = ("fetched_at", "run_id")
+) -> DataFrame:
+    """Per app id not in ``games``, its first candidate by ``order``
+    (fetch time then run by default; run then fetch time for replayed runs).
 
     Output: the six catalogue columns plus run_id, fetched_at and genres of
     the winning answer.
@@ -53,9 +58,7 @@ def winning_details(details: DataFrame, games: DataFrame) -> DataFrame:
     cands = game_candidates(details).join(games.select("game_id"), "game_id", "left_anti")
     packed = cands.select(
         "game_id",
-        F.struct(
-            "fetched_at", "run_id", "name", "developer", "publisher", "release_date", "price", "genres"
-        ).alias("_s"),
+        F.struct(*order, "name", "developer", "publisher", "release_date", "price", "genres").alias("_s"),
     )
     wins = packed.groupBy("game_id").agg(F.min("_s").alias("_w"))
     return wins.select(
@@ -113,15 +116,33 @@ def accepted_counts(
     return marked
 
 
-def new_samples(kept_counts: DataFrame, stored: DataFrame, tz: str = "UTC") -> DataFrame:
+def batch_dates(responses: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Distinct clock dates of a batch's count answers, valid or not.
+
+    A superset of the dates of its accepted samples, read from ``fetched_at``
+    alone (no body is parsed), and bounded by the batch's time span.
+    """
+    counts = responses.where(F.col("endpoint") == F.lit(COUNT_ENDPOINT))
+    return counts.select(bucket_date(F.col("fetched_at"), tz).alias("date")).distinct()
+
+
+def new_samples(
+    kept_counts: DataFrame,
+    stored: DataFrame,
+    tz: str = "UTC",
+    dates: DataFrame | None = None,
+    order: tuple[str, str] = ("fetched_at", "run_id"),
+) -> DataFrame:
     """First kept sample per game and clock hour whose key is not yet stored.
 
     Only the stored dates the batch touches are read: the anti join runs
-    against the fact table filtered by a semi join on the batch's dates,
-    which dynamic partition pruning turns into a partition filter.
+    against the fact table filtered by a semi join on ``dates`` (the batch's
+    dates, see ``batch_dates``), which dynamic partition pruning turns into a
+    partition filter on the fact table's scan.
     """
-    firsts = first_sample_per_hour(kept_counts, tz)
-    dates = firsts.select("date").distinct()
+    firsts = first_sample_per_hour(kept_counts, tz, order)
+    if dates is None:
+        dates = firsts.select("date").distinct()
     touched = stored.join(F.broadcast(dates), "date", "left_semi")
     fresh = firsts.join(touched.select("game_id", "date", "hour"), ["game_id", "date", "hour"], "left_anti")
     return fresh.select("game_id", "hour", "date", "playercount")
@@ -133,9 +154,10 @@ def insert_samples(
     games: DataFrame,
     stored: DataFrame,
     tz: str = "UTC",
+    dates: DataFrame | None = None,
 ) -> DataFrame:
     """Hourly samples to append: refuse unknown games first, then keep the
     first sample of each game and hour, then drop keys already stored."""
     added = winning_details(details, games).select("game_id", "run_id")
     marked = accepted_counts(counts, games, added)
-    return new_samples(marked.where("kept"), stored, tz)
+    return new_samples(marked.where("kept"), stored, tz, dates)

@@ -30,18 +30,21 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(RESPONSE_KEY)
 
 
-def first_sample_per_hour(counts: DataFrame, tz: str = "UTC") -> DataFrame:
+def first_sample_per_hour(
+    counts: DataFrame, tz: str = "UTC", order: tuple[str, str] = ("fetched_at", "run_id")
+) -> DataFrame:
     """The first valid count of each game in each clock hour.
 
     ``counts`` holds valid count answers (run_id, appid, fetched_at,
     player_count); invalid answers must be filtered out before, so they never
-    win an hour.
+    win an hour. ``order`` decides "first": by fetch time then run (default),
+    or by run then fetch time when runs are replayed in order.
     """
     bucketed = counts.select(
         F.col("appid").alias("game_id"),
         bucket_date(F.col("fetched_at"), tz).alias("date"),
         bucket_hour(F.col("fetched_at"), tz).alias("hour"),
-        F.struct("fetched_at", "run_id", "player_count").alias("_s"),
+        F.struct(*order, "player_count").alias("_s"),
     )
     firsts = bucketed.groupBy("game_id", "date", "hour").agg(F.min("_s").alias("_w"))
     return firsts.select(

@@ -16,15 +16,27 @@ REJECT_COLUMNS = ["run_id", "appid", "endpoint", "reason"]
 
 
 def row_rejects(classified_counts: DataFrame, classified_details: DataFrame) -> DataFrame:
-    """Rejects that depend only on the landed row itself (not on the catalogue).
-
-    A decoded details answer may carry both ``price_overflow`` and
-    ``bad_genre``.
-    """
+    """Rejects that depend only on the landed row itself (not on the catalogue)."""
     counts = classified_counts.where(F.col("reason").isNotNull()).select(
         "run_id", "appid", F.lit(COUNT_ENDPOINT).alias("endpoint"), "reason"
     )
-    details = classified_details.select(
+    return counts.unionByName(details_rejects(classified_details))
+
+
+def count_rejects(marked_counts: DataFrame) -> DataFrame:
+    """Rejects of count answers from one pass over classified, marked counts:
+    the row's own reason, else ``unknown_game`` when a valid count's game is
+    not known at its run."""
+    reason = F.coalesce(F.col("reason"), F.when(~F.col("kept"), F.lit("unknown_game")))
+    return marked_counts.select(
+        "run_id", "appid", F.lit(COUNT_ENDPOINT).alias("endpoint"), reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
+
+
+def details_rejects(classified_details: DataFrame) -> DataFrame:
+    """Rejects of details answers; a decoded answer may carry both
+    ``price_overflow`` and ``bad_genre``."""
+    return classified_details.select(
         "run_id",
         "appid",
         F.lit(DETAILS_ENDPOINT).alias("endpoint"),
@@ -37,24 +49,15 @@ def row_rejects(classified_counts: DataFrame, classified_details: DataFrame) ->
             lambda r: r.isNotNull(),
         ).alias("_reasons"),
     ).select("run_id", "appid", "endpoint", F.explode("_reasons").alias("reason"))
-    return counts.unionByName(details)
-
 
-def unknown_game_rejects(marked_counts: DataFrame) -> DataFrame:
-    """Valid counts refused because their game is not known at their run."""
-    return marked_counts.where(~F.col("kept")).select(
-        "run_id", "appid", F.lit(COUNT_ENDPOINT).alias("endpoint"), F.lit("unknown_game").alias("reason")
-    )
 
+def ingest_rejects(marked_counts: DataFrame, classified_details: DataFrame) -> DataFrame:
+    """All reject rows of a batch, one per (run_id, appid, endpoint, reason).
 
-def ingest_rejects(
-    classified_counts: DataFrame,
-    classified_details: DataFrame,
-    marked_counts: DataFrame,
-) -> DataFrame:
-    """All reject rows of a batch, one per (run_id, appid, endpoint, reason)."""
-    rows = row_rejects(classified_counts, classified_details).unionByName(unknown_game_rejects(marked_counts))
-    return rows.distinct()
+    ``marked_counts`` holds every classified count answer with ``kept`` (see
+    ``inserts.accepted_counts``).
+    """
+    return count_rejects(marked_counts).unionByName(details_rejects(classified_details)).distinct()
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:

@@ -40,13 +40,13 @@ from gamepulse.functions.decode import (
     decoded_counts,
     decoded_details,
 )
-from gamepulse.functions.calendar import bucket_date, bucket_hour
 from gamepulse.operators.inserts import (
     GAME_COLUMNS,
     accepted_counts,
-    game_candidates,
+    batch_dates,
     genres_of_winners,
     new_samples,
+    winning_details,
 )
 from gamepulse.operators.rejects import REJECT_COLUMNS, ingest_rejects
 from gamepulse.schemas import RESPONSES
@@ -66,41 +66,6 @@ class BatchOutputs:
     rejects: DataFrame
 
 
-def _winners(details: DataFrame, games: DataFrame, order: tuple[str, str]) -> DataFrame:
-    cands = game_candidates(details).join(games.select("game_id"), "game_id", "left_anti")
-    packed = cands.select(
-        "game_id",
-        F.struct(
-            *order, "name", "developer", "publisher", "release_date", "price", "genres"
-        ).alias("_s"),
-    )
-    wins = packed.groupBy("game_id").agg(F.min("_s").alias("_w"))
-    return wins.select(
-        "game_id",
-        *[F.col(f"_w.{c}").alias(c) for c in GAME_COLUMNS[1:]],
-        F.col("_w.run_id").alias("run_id"),
-        F.col("_w.genres").alias("genres"),
-    )
-
-
-def _first_per_hour(kept: DataFrame, stored: DataFrame, order: tuple[str, str], tz: str) -> DataFrame:
-    if order == BY_FETCH_TIME:
-        return new_samples(kept, stored, tz)
-    bucketed = kept.select(
-        F.col("appid").alias("game_id"),
-        bucket_date(F.col("fetched_at"), tz).alias("date"),
-        bucket_hour(F.col("fetched_at"), tz).alias("hour"),
-        F.struct(*order, "player_count").alias("_s"),
-    )
-    firsts = bucketed.groupBy("game_id", "date", "hour").agg(F.min("_s").alias("_w")).select(
-        "game_id", "date", "hour", F.col("_w.player_count").alias("playercount")
-    )
-    dates = firsts.select("date").distinct()
-    touched = stored.join(F.broadcast(dates), "date", "left_semi")
-    fresh = firsts.join(touched.select("game_id", "date", "hour"), ["game_id", "date", "hour"], "left_anti")
-    return fresh.select("game_id", "hour", "date", "playercount")
-
-
 def plan_batch(
     responses: DataFrame,
     games: DataFrame,
@@ -119,16 +84,15 @@ def plan_batch(
     stage = stage or (lambda df, label: df)
     counts_c = stage(classify_counts(responses), "counts")
     details_c = stage(classify_details(responses), "details")
-    winners = stage(_winners(decoded_details(details_c), games, order), "winners")
+    winners = stage(winning_details(decoded_details(details_c), games, order), "winners")
     refused = rejects.where(
         (F.col("endpoint") == F.lit("count")) & (F.col("reason") == F.lit("unknown_game"))
     ).select("run_id", "appid")
-    marked = accepted_counts(
-        decoded_counts(counts_c), games, winners.select("game_id", "run_id"), refused
-    )
-    samples = _first_per_hour(marked.where("kept"), facts, order, tz)
+    marked = accepted_counts(counts_c, games, winners.select("game_id", "run_id"), refused)
+    kept = decoded_counts(marked.where("kept"))
+    samples = new_samples(kept, facts, tz, batch_dates(responses, tz), order)
     new_genres = genres_of_winners(winners, genres)
-    new_rejects = ingest_rejects(counts_c, details_c, marked).join(
+    new_rejects = ingest_rejects(marked, details_c).join(
         rejects.select(*REJECT_COLUMNS), REJECT_COLUMNS, "left_anti"
     )
     return BatchOutputs(
