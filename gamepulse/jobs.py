@@ -294,6 +294,34 @@ def game_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.game_weekly_trend(_facts(spark, root), _games(spark, root))
 
 
+def genre_samples(spark: SparkSession, root: str) -> DataFrame:
+    return reports.genre_samples(_facts(spark, root), _games(spark, root), _genres(spark, root))
+
+
+def avg_players_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return reports.avg_players_by_hour(reports.game_samples(_facts(spark, root), _games(spark, root)))
+
+
+def avg_per_day_per_game(spark: SparkSession, root: str) -> DataFrame:
+    return reports.avg_per_day_per_game(_facts(spark, root), _games(spark, root))
+
+
+def game_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.game_share(_facts(spark, root), _games(spark, root))
+
+
+def total_per_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return reports.total_per_weekday(_facts(spark, root), _games(spark, root))
+
+
+def avg_per_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return reports.avg_per_weekday(_facts(spark, root), _games(spark, root))
+
+
+def total_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return reports.total_per_genre(_facts(spark, root), _games(spark, root), _genres(spark, root))
+
+
 # --- approximate and predictive ------------------------------------------------
 
 

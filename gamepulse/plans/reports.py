@@ -644,3 +644,96 @@ SELECT game_id, week_start, playercount, days, avg_playercount_per_day, previous
             ELSE (avg_playercount_per_day - previous_avg) / previous_avg END AS change
 FROM l
 """
+
+
+# --- building blocks of the dashboard reports, on their own ---------------
+
+
+def genre_samples(facts: DataFrame, games: DataFrame, genres: DataFrame) -> DataFrame:
+    """Every sample once per genre of its catalogued game (no order)."""
+    known = _known(facts, games)
+    joined = genres.select("game_id", "genre").join(known, "game_id", "inner")
+    return joined.select("genre", "date", "hour", "playercount")
+
+
+def avg_players_by_hour(samples: DataFrame) -> DataFrame:
+    """Mean of the given game samples for each hour of the day (no order)."""
+    return samples.groupBy("hour").agg(F.avg("playercount").alias("playercount"))
+
+
+def avg_per_day_per_game(facts: DataFrame, games: DataFrame) -> DataFrame:
+    """Per non-null name: summed samples and player-hours per sampled day."""
+    return _daily_average(facts, games, None)
+
+
+def game_share(facts: DataFrame, games: DataFrame) -> DataFrame:
+    """Each name's fraction of the summed player-hours per day over all names."""
+    avg = _daily_average(facts, games, None).select("name", "avg_playercount_per_day")
+    return _with_total(avg, "avg_playercount_per_day", "share")
+
+
+def total_per_weekday(facts: DataFrame, games: DataFrame) -> DataFrame:
+    """Summed samples of each weekday that has samples."""
+    return _weekday_totals(facts, games).select("weekday_name", "playercount")
+
+
+def avg_per_weekday(facts: DataFrame, games: DataFrame) -> DataFrame:
+    """Player-hours per sampled day of each weekday that has samples."""
+    return _weekday_totals(facts, games).select(
+        "weekday_name",
+        "playercount",
+        (F.col("playercount") / F.col("days")).alias("pc_average_per_weekday"),
+    )
+
+
+def total_per_genre(facts: DataFrame, games: DataFrame, genres: DataFrame) -> DataFrame:
+    """Summed samples of each non-null genre (no order)."""
+    fanned = _genre_game_totals(facts, games, genres, []).where(F.col("genre").isNotNull())
+    return fanned.groupBy("genre").agg(F.sum("_sum").cast("long").alias("playercount"))
+
+
+GENRE_SAMPLES_SQL = """
+SELECT gg.genre, p.date, p.hour, p.playercount
+FROM game_genres gg
+JOIN game_information g ON gg.game_id = g.game_id
+JOIN playercount p ON g.game_id = p.game_id
+"""
+
+AVG_PLAYERS_BY_HOUR_SQL = """
+SELECT p.hour, avg(p.playercount)::DOUBLE AS playercount
+FROM playercount p JOIN game_information g ON g.game_id = p.game_id
+GROUP BY p.hour
+"""
+
+AVG_PER_DAY_PER_GAME_SQL = """
+SELECT g.name, sum(p.playercount)::BIGINT AS playercount,
+       sum(p.playercount)::DOUBLE / count(DISTINCT p.date) AS avg_playercount_per_day
+FROM playercount p JOIN game_information g ON g.game_id = p.game_id
+WHERE g.name IS NOT NULL GROUP BY g.name
+"""
+
+GAME_SHARE_SQL = f"""
+SELECT name, avg_playercount_per_day, avg_playercount_per_day / sum(avg_playercount_per_day) OVER () AS share
+FROM ({AVG_PER_DAY_PER_GAME_SQL})
+"""
+
+TOTAL_PER_WEEKDAY_SQL = """
+SELECT strftime(p.date, '%A') AS weekday_name, sum(p.playercount)::BIGINT AS playercount
+FROM playercount p JOIN game_information g ON g.game_id = p.game_id
+GROUP BY weekday_name
+"""
+
+AVG_PER_WEEKDAY_SQL = """
+SELECT strftime(p.date, '%A') AS weekday_name, sum(p.playercount)::BIGINT AS playercount,
+       sum(p.playercount)::DOUBLE / count(DISTINCT p.date) AS pc_average_per_weekday
+FROM playercount p JOIN game_information g ON g.game_id = p.game_id
+GROUP BY weekday_name
+"""
+
+TOTAL_PER_GENRE_SQL = """
+SELECT gg.genre, sum(p.playercount)::BIGINT AS playercount
+FROM game_genres gg
+JOIN game_information g ON g.game_id = gg.game_id
+JOIN playercount p ON p.game_id = g.game_id
+WHERE gg.genre IS NOT NULL GROUP BY gg.genre
+"""

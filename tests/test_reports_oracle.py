@@ -39,6 +39,13 @@ CASES = [
     ("missing_hours_per_game", quality.MISSING_HOURS_PER_GAME_SQL, False),
     ("fact_integrity_violations", quality.FACT_INTEGRITY_VIOLATIONS_SQL, False),
     ("game_weekly_trend", reports.GAME_WEEKLY_TREND_SQL, False),
+    ("genre_samples", reports.GENRE_SAMPLES_SQL, False),
+    ("avg_players_by_hour", reports.AVG_PLAYERS_BY_HOUR_SQL, False),
+    ("avg_per_day_per_game", reports.AVG_PER_DAY_PER_GAME_SQL, False),
+    ("game_share", reports.GAME_SHARE_SQL, False),
+    ("total_per_weekday", reports.TOTAL_PER_WEEKDAY_SQL, False),
+    ("avg_per_weekday", reports.AVG_PER_WEEKDAY_SQL, False),
+    ("total_per_genre", reports.TOTAL_PER_GENRE_SQL, False),
 ]
 
 
