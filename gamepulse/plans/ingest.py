@@ -103,6 +103,20 @@ def plan_batch(
     )
 
 
+def _rejects_of_runs(rejects: DataFrame, responses: DataFrame) -> DataFrame:
+    """Stored rejects that can concern this batch: those of its run ids.
+
+    Every prior refusal and every reject the batch could repeat carries one
+    of the batch's run ids, so only the batch's run-id range is read. Run ids
+    grow with time, so the pushed range filter skips most of the table's row
+    groups and the work per batch does not grow with the table.
+    """
+    lo, hi = responses.agg(F.min("run_id"), F.max("run_id")).first()
+    if lo is None:
+        return rejects.where(F.lit(False))
+    return rejects.where(F.col("run_id").between(lo, hi))
+
+
 def _stager(spark: SparkSession, folder: str):
     def stage(df: DataFrame, label: str) -> DataFrame:
         path = f"{folder}/{label}.parquet"
@@ -130,7 +144,7 @@ def apply_batch(
     games = tables.read_table(spark, warehouse, "game_information")
     genres = tables.read_table(spark, warehouse, "game_genres")
     facts = tables.read_table(spark, warehouse, "playercount")
-    rejects = tables.read_table(spark, warehouse, "rejects")
+    rejects = _rejects_of_runs(tables.read_table(spark, warehouse, "rejects"), responses)
 
     folder = session.scratch_path(spark, "ingest-stage")
     stage = _stager(spark, folder)
