@@ -285,3 +285,38 @@ def test_rejects_never_hold_bodies_or_urls(spark, scratch):
     rej = tables.read_table(spark, scratch, "rejects")
     assert rej.columns == ["run_id", "appid", "endpoint", "reason"]
     assert [tuple(r) for r in rej.collect()] == [(1, 1, "count", "transport_error")]
+
+
+def test_colliding_genre_ids_are_both_kept(spark, scratch):
+    rows = [response(1, 28156, "details", "2024-10-21 00:00:00", details_body(28156, name="A", genres=[{"description": "Action"}])),
+            response(1, 42472, "details", "2024-10-21 00:00:01", details_body(42472, name="B", genres=[{"description": "Action"}]))]
+    ingest.hourly_ingest(spark, responses_frame(spark, rows), scratch)
+    got = sorted(tuple(r) for r in tables.read_table(spark, scratch, "game_genres").collect())
+    assert got == [(510383718, 28156, "Action"), (510383718, 42472, "Action")]
+
+
+def test_bad_genre_keeps_game_other_genres_and_sample(spark, scratch):
+    body = details_body(10, name="A", genres=[{"description": "Action"}, {"id": "9"}, {"description": "Indie"}])
+    rows = [response(1, 10, "details", "2024-10-21 00:00:00", body),
+            response(1, 10, "count", "2024-10-21 00:00:01", count_body(5))]
+    ingest.hourly_ingest(spark, responses_frame(spark, rows), scratch)
+    snap = snapshot(spark, scratch)
+    assert [r[0] for r in snap["game_information"]] == [10]
+    assert sorted(r[2] for r in snap["game_genres"]) == ["Action", "Indie"]
+    assert snap["playercount"] == [(10, 0, dt.date(2024, 10, 21), 5)]
+    assert snap["rejects"] == [(1, 10, "details", "bad_genre")]
+
+
+def test_price_overflow_loses_only_that_answer(spark, scratch):
+    rows = [response(1, 10, "details", "2024-10-21 00:00:00", details_body(10, name="A", price_overview={"final": 1000000})),
+            response(2, 10, "details", "2024-10-21 01:00:00", details_body(10, name="A", price_overview={"final": 999999}))]
+    ingest.hourly_ingest(spark, responses_frame(spark, rows), scratch)
+    snap = snapshot(spark, scratch)
+    assert snap["game_information"][0][5] == Decimal("9999.99")
+    assert snap["rejects"] == [(1, 10, "details", "price_overflow")]
+
+
+def test_empty_release_date_keeps_game(spark, scratch):
+    rows = [response(1, 10, "details", "2024-10-21 00:00:00", details_body(10, name="A", release_date={"date": ""}))]
+    ingest.hourly_ingest(spark, responses_frame(spark, rows), scratch)
+    assert snapshot(spark, scratch)["game_information"] == [(10, "A", "", "", None, Decimal("0.00"))]

@@ -154,3 +154,26 @@ def test_new_samples_read_only_touched_dates(spark, scratch):
     plan = new_samples(counts, stored)
     assert [tuple(r) for r in plan.collect()] == [(1, 5, dt.date(2024, 1, 2), 4)]
     assert "dynamicpruning" in plan._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_name_selection_reaches_the_catalogue_scan(spark, sf001):
+    plan = _plan(jobs.hourly_profile(spark, sf001, names=["A", "B"]))
+    assert "In(name, [A,B])" in plan
+
+
+def test_fact_scans_read_only_needed_columns(spark, sf001):
+    plan = _plan(jobs.game_daily_share(spark, sf001))
+    assert "ReadSchema: struct<game_id:bigint,date:date,playercount:int>" in plan
+    plan = _plan(jobs.genre_totals(spark, sf001))
+    assert "ReadSchema: struct<game_id:bigint,playercount:int>" in plan
+
+
+def test_reports_pre_aggregate_before_the_catalogue_join(spark, sf001):
+    plan = _plan(jobs.total_per_game(spark, sf001))
+    join_at = plan.find("Join")
+    partial_at = plan.rfind("partial_sum(playercount")
+    assert join_at != -1 and partial_at > join_at  # the partial sum sits below (after, in text) the join
