@@ -2,7 +2,7 @@
 
   report NAME --tables DIR [--out PATH] [--show N]
       run one job of ``gamepulse.jobs`` over a tables folder; write it as
-      Parquet to PATH, or print its first N rows
+      Parquet to a new PATH, or print its first N rows
   ingest --landing DIR --warehouse DIR
       load every landed answer under DIR/responses.parquet (safe to repeat)
   replay --landing DIR --warehouse DIR [--runs-per-batch N]
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         df = getattr(jobs, args.name)(spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
         return

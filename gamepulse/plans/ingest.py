@@ -120,7 +120,7 @@ def _rejects_of_runs(rejects: DataFrame, responses: DataFrame) -> DataFrame:
 def _stager(spark: SparkSession, folder: str):
     def stage(df: DataFrame, label: str) -> DataFrame:
         path = f"{folder}/{label}.parquet"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return spark.read.parquet(path)
 
     return stage

@@ -13,7 +13,7 @@ execution re-planning from runtime sizes and splitting skewed partitions.
 Whole-table shares divide by a one-row total joined back on a constant key,
 instead of a window over a single partition.
 
-Conventions kept from the dashboard this package replaces:
+Conventions:
 
 * the hourly mean is a mean of per-game samples, not of totals across games;
 * "average per day" is player-hours per day: the sum of samples divided by

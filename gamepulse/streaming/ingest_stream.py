@@ -133,7 +133,8 @@ def stream_reject_counts(
     """Running counts of row-level rejects per endpoint and reason.
 
     Reject keys are deduplicated in streaming state, so a re-delivered answer
-    counts once; the small result table is rewritten each micro-batch.
+    counts once. Each micro-batch appends the complete, small result tagged
+    with its batch id; the current counts are those of the latest batch.
     """
     rejects = row_rejects(classify_counts(stream), classify_details(stream))
     unique = rejects.dropDuplicates(["run_id", "appid", "endpoint", "reason"])
@@ -141,7 +142,7 @@ def stream_reject_counts(
     out_path = tables.table_path(out_folder, REJECT_COUNTS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -152,6 +153,7 @@ def stream_reject_counts(
 
 
 def read_reject_counts(spark: SparkSession, out_folder: str) -> DataFrame:
-    return spark.read.parquet(tables.table_path(out_folder, REJECT_COUNTS)).select(
-        "endpoint", "reason", "rejects"
-    )
+    """The counts published by the latest micro-batch."""
+    published = spark.read.parquet(tables.table_path(out_folder, REJECT_COUNTS))
+    latest = published.agg(F.max("batch_id").alias("batch_id"))
+    return published.join(latest, "batch_id", "left_semi").select("endpoint", "reason", "rejects")

@@ -25,7 +25,8 @@ ALPHA = dict(
 )
 BETA = dict(name="Beta", developers=["Studio C"], genres=[{"description": "Strategy"}])
 
-# Three hourly runs on 2024-12-16 (UTC).
+# Three hourly runs on 2024-12-16 (UTC); made up for the test, with a failed
+# store answer and a count answer missing its number.
 THREE_RUNS = [
     response(1, 10, "details", "2024-12-16 10:00:01", details_body(10, **ALPHA)),
     response(1, 10, "count", "2024-12-16 10:00:02", count_body(100)),
@@ -149,6 +150,7 @@ def test_stream_first_sample_keeps_late_rows(spark, scratch):
 
 def test_stream_reject_counts_count_copies_once(spark, scratch):
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    # Made-up failed answers: a re-delivered transport failure and a non-JSON body.
     rows = [response(1, 10, "count", "2024-12-16 10:00:00", None, status=None, error="ReadTimeout"),
             response(1, 10, "count", "2024-12-16 10:00:00", None, status=None, error="ReadTimeout"),
             response(1, 11, "count", "2024-12-16 10:00:00", "oops", status=200)]
@@ -170,6 +172,7 @@ def classify(spark, rows):
 
 
 def test_failure_reasons(spark):
+    # Made-up answers, some deliberately broken: HTML, truncated JSON, wrong types.
     rows = [
         response(1, 1, "count", "2024-10-21 00:00:00", None, status=None, error="ConnectTimeout"),
         response(2, 1, "count", "2024-10-21 00:00:00", "<html>oops</html>", status=500),
