@@ -91,31 +91,42 @@ def run_health(responses: DataFrame) -> DataFrame:
     """Per poll run: first and last answer, answers per endpoint and how many
     of them were usable, and distinct games.
 
-    Answers are classified row by row first and only the narrow outcome is
-    deduplicated, so response bodies never cross a shuffle.
+    Answers are classified row by row first, so response bodies never cross a
+    shuffle. A call is one (run, app, endpoint) and its re-delivered copies
+    are identical, so per (run, app) the maximum of each endpoint flag counts
+    the call once; a per-run sum then gives every column, with two partial
+    aggregates and no distinct-count expansion.
     """
     counts = classify_counts(responses).select(
-        "run_id", "appid", "fetched_at", F.lit(COUNT_ENDPOINT).alias("endpoint"),
-        F.col("reason").isNull().alias("valid"),
+        "run_id", "appid", "fetched_at",
+        F.lit(1).alias("_c"), F.col("reason").isNull().cast("int").alias("_vc"),
+        F.lit(0).alias("_d"), F.lit(0).alias("_vd"),
     )
     details = classify_details(responses).select(
-        "run_id", "appid", "fetched_at", F.lit(DETAILS_ENDPOINT).alias("endpoint"),
-        F.col("reason").isNull().alias("valid"),
+        "run_id", "appid", "fetched_at",
+        F.lit(0).alias("_c"), F.lit(0).alias("_vc"),
+        F.lit(1).alias("_d"), F.col("reason").isNull().cast("int").alias("_vd"),
     )
-    others = responses.where(~F.col("endpoint").isin(COUNT_ENDPOINT, DETAILS_ENDPOINT) | F.col("endpoint").isNull()).select(
-        "run_id", "appid", "fetched_at", "endpoint", F.lit(False).alias("valid")
+    others = responses.where(
+        ~F.col("endpoint").isin(COUNT_ENDPOINT, DETAILS_ENDPOINT) | F.col("endpoint").isNull()
+    ).select(
+        "run_id", "appid", "fetched_at",
+        F.lit(0).alias("_c"), F.lit(0).alias("_vc"), F.lit(0).alias("_d"), F.lit(0).alias("_vd"),
     )
-    calls = counts.unionByName(details).unionByName(others).dropDuplicates(["run_id", "appid", "endpoint"])
-    is_count = F.col("endpoint") == F.lit(COUNT_ENDPOINT)
-    is_details = F.col("endpoint") == F.lit(DETAILS_ENDPOINT)
-    return calls.groupBy("run_id").agg(
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("finished_at"),
-        F.count(F.when(is_count, 1)).alias("counts"),
-        F.count(F.when(is_count & F.col("valid"), 1)).alias("valid_counts"),
-        F.count(F.when(is_details, 1)).alias("details"),
-        F.count(F.when(is_details & F.col("valid"), 1)).alias("valid_details"),
-        F.count_distinct("appid").alias("games"),
+    calls = counts.unionByName(details).unionByName(others)
+    per_game = calls.groupBy("run_id", "appid").agg(
+        F.min("fetched_at").alias("_first"),
+        F.max("fetched_at").alias("_last"),
+        *[F.max(c).alias(c) for c in ("_c", "_vc", "_d", "_vd")],
+    )
+    return per_game.groupBy("run_id").agg(
+        F.min("_first").alias("started_at"),
+        F.max("_last").alias("finished_at"),
+        F.sum("_c").cast("long").alias("counts"),
+        F.sum("_vc").cast("long").alias("valid_counts"),
+        F.sum("_d").cast("long").alias("details"),
+        F.sum("_vd").cast("long").alias("valid_details"),
+        F.count(F.lit(1)).alias("games"),
     )
 
 

@@ -72,8 +72,12 @@ def _with_total(df: DataFrame, value: str, share: str) -> DataFrame:
 
 
 def _weekday_spine(spark: SparkSession) -> DataFrame:
-    rows = [(i, name) for i, name in enumerate(WEEKDAYS_MONDAY_FIRST)]
-    return spark.createDataFrame(rows, "weekday_index int, weekday_name string")
+    """The seven weekdays, Monday first, built on the JVM (no Python rows)."""
+    names = F.array(*[F.lit(n) for n in WEEKDAYS_MONDAY_FIRST])
+    return spark.range(7).select(
+        F.col("id").cast("int").alias("weekday_index"),
+        F.element_at(names, F.col("id").cast("int") + 1).alias("weekday_name"),
+    )
 
 
 # --- rows behind the game reports ---------------------------------------
