@@ -322,6 +322,14 @@ def total_per_genre(spark: SparkSession, root: str) -> DataFrame:
     return reports.total_per_genre(_facts(spark, root), _games(spark, root), _genres(spark, root))
 
 
+def price_band_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_band_profile(_facts(spark, root), _games(spark, root))
+
+
+def genre_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.genre_weekday_profile(_facts(spark, root), _games(spark, root), _genres(spark, root))
+
+
 # --- approximate and predictive ------------------------------------------------
 
 

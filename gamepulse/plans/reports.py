@@ -741,3 +741,86 @@ JOIN game_information g ON g.game_id = gg.game_id
 JOIN playercount p ON p.game_id = g.game_id
 WHERE gg.genre IS NOT NULL GROUP BY gg.genre
 """
+
+
+# --- price and genre breakdowns -------------------------------------------
+
+# Price bands of the catalogue price in euros: upper bounds (exclusive) and labels.
+PRICE_BANDS = [(0.01, "free"), (10.00, "under 10"), (30.00, "10 to 30"), (None, "30 and over")]
+
+
+def _price_band(price: Column) -> tuple[Column, Column]:
+    index = F.lit(len(PRICE_BANDS) - 1)
+    label = F.lit(PRICE_BANDS[-1][1])
+    for i, (bound, name) in reversed(list(enumerate(PRICE_BANDS[:-1]))):
+        index = F.when(price < F.lit(bound), F.lit(i)).otherwise(index)
+        label = F.when(price < F.lit(bound), F.lit(name)).otherwise(label)
+    return index, label
+
+
+def price_band_profile(facts: DataFrame, games: DataFrame) -> DataFrame:
+    """Per price band of the stored catalogue price: sampled games, summed
+    samples and player-hours per sampled day, cheapest band first."""
+    index, label = _price_band(F.col("price"))
+    bands = games.select("game_id", index.alias("band_index"), label.alias("price_band"))
+    per_day = facts.groupBy("game_id", "date").agg(F.sum("playercount").alias("_sum"))
+    banded = per_day.join(bands, "game_id", "inner")
+    by_day = banded.groupBy("band_index", "price_band", "date").agg(
+        F.sum("_sum").alias("_sum"), F.count(F.lit(1)).alias("_games")
+    )
+    games_per_band = banded.select("band_index", "game_id").distinct().groupBy("band_index").agg(
+        F.count(F.lit(1)).alias("games")
+    )
+    out = by_day.groupBy("band_index", "price_band").agg(
+        F.sum("_sum").cast("long").alias("playercount"), F.count(F.lit(1)).alias("_days")
+    ).join(games_per_band, "band_index")
+    return out.orderBy("band_index").select(
+        "price_band",
+        "games",
+        "playercount",
+        (F.col("playercount") / F.col("_days")).alias("avg_playercount_per_day"),
+    )
+
+
+PRICE_BAND_PROFILE_SQL = """
+WITH b AS (
+  SELECT game_id,
+         CASE WHEN price < 0.01 THEN 0 WHEN price < 10.00 THEN 1 WHEN price < 30.00 THEN 2 ELSE 3 END AS i,
+         CASE WHEN price < 0.01 THEN 'free' WHEN price < 10.00 THEN 'under 10'
+              WHEN price < 30.00 THEN '10 to 30' ELSE '30 and over' END AS price_band
+  FROM game_information
+)
+SELECT b.price_band, count(DISTINCT p.game_id) AS games, sum(p.playercount)::BIGINT AS playercount,
+       sum(p.playercount)::DOUBLE / count(DISTINCT p.date) AS avg_playercount_per_day
+FROM playercount p JOIN b ON b.game_id = p.game_id
+GROUP BY b.i, b.price_band ORDER BY b.i
+"""
+
+
+def genre_weekday_profile(facts: DataFrame, games: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per non-null genre and weekday with samples: player-hours per sampled
+    day, the genre form of the weekday profile."""
+    fanned = _genre_game_totals(facts, games, genres, ["date"]).where(F.col("genre").isNotNull())
+    per_day = fanned.groupBy("genre", "date").agg(F.sum("_sum").alias("_sum"))
+    out = per_day.groupBy("genre", weekday_name_col(F.col("date")).alias("weekday_name")).agg(
+        F.sum("_sum").cast("long").alias("playercount"), F.count(F.lit(1)).alias("days")
+    )
+    return out.select(
+        "genre",
+        "weekday_name",
+        "playercount",
+        "days",
+        (F.col("playercount") / F.col("days")).alias("pc_average_per_weekday"),
+    )
+
+
+GENRE_WEEKDAY_PROFILE_SQL = """
+SELECT gg.genre, strftime(p.date, '%A') AS weekday_name, sum(p.playercount)::BIGINT AS playercount,
+       count(DISTINCT p.date) AS days,
+       sum(p.playercount)::DOUBLE / count(DISTINCT p.date) AS pc_average_per_weekday
+FROM game_genres gg
+JOIN game_information g ON gg.game_id = g.game_id
+JOIN playercount p ON g.game_id = p.game_id
+WHERE gg.genre IS NOT NULL
+GROUP BY gg.genre, weekday_name
+"""

@@ -40,6 +40,8 @@ CASES = [
     ("fact_integrity_violations", quality.FACT_INTEGRITY_VIOLATIONS_SQL, False),
     ("game_weekly_trend", reports.GAME_WEEKLY_TREND_SQL, False),
     ("genre_samples", reports.GENRE_SAMPLES_SQL, False),
+    ("price_band_profile", reports.PRICE_BAND_PROFILE_SQL, True),
+    ("genre_weekday_profile", reports.GENRE_WEEKDAY_PROFILE_SQL, False),
     ("avg_players_by_hour", reports.AVG_PLAYERS_BY_HOUR_SQL, False),
     ("avg_per_day_per_game", reports.AVG_PER_DAY_PER_GAME_SQL, False),
     ("game_share", reports.GAME_SHARE_SQL, False),
