@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse import session
@@ -234,15 +234,18 @@ def ingest_runs_in_sequence(
 def _run_bounds(pending: DataFrame, runs_per_batch: int | None) -> list[int]:
     """Upper run ids of consecutive batches of about ``runs_per_batch`` runs.
 
-    Only one boundary per batch reaches the driver.
+    Boundaries come from a distributed quantile summary of the distinct run
+    ids, so no task sees every run id and only one boundary per batch reaches
+    the driver. Any split into consecutive run ranges gives the same result,
+    so approximate boundaries are exact enough.
     """
     runs = pending.select("run_id").where(F.col("run_id").isNotNull()).distinct()
-    if runs_per_batch is None:
-        top = runs.agg(F.max("run_id")).first()[0]
-        return [] if top is None else [int(top)]
-    numbered = runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).alias("_i"))
-    total = numbered.agg(F.max("_i")).first()[0] or 0
-    marks = numbered.where(
-        (F.col("_i") % F.lit(runs_per_batch) == 0) | (F.col("_i") == F.lit(total))
-    ).orderBy("run_id")
-    return [int(r[0]) for r in marks.select("run_id").collect()]
+    stats = runs.agg(F.count(F.lit(1)).alias("n"), F.max("run_id").alias("top")).first()
+    if not stats.n:
+        return []
+    if runs_per_batch is None or stats.n <= runs_per_batch:
+        return [int(stats.top)]
+    batches = -(-stats.n // runs_per_batch)
+    probs = [i / batches for i in range(1, batches)]
+    cuts = runs.approxQuantile("run_id", probs, 1.0 / (4 * batches))
+    return sorted({int(c) for c in cuts} | {int(stats.top)})

@@ -323,3 +323,16 @@ def test_empty_release_date_keeps_game(spark, scratch):
     rows = [response(1, 10, "details", "2024-10-21 00:00:00", details_body(10, name="A", release_date={"date": ""}))]
     ingest.hourly_ingest(spark, responses_frame(spark, rows), scratch)
     assert snapshot(spark, scratch)["game_information"] == [(10, "A", "", "", None, Decimal("0.00"))]
+
+
+def test_runs_in_batches_equal_one_pass(spark, sf0001, scratch):
+    landed = tables.read_table(spark, sf0001, "responses")
+    runs = landed.select("run_id").distinct().count()
+    whole = sorted(tuple(r) for r in ingest.ingest_runs_in_sequence(spark, landed, f"{scratch}/a").collect())
+    split = ingest.ingest_runs_in_sequence(spark, landed, f"{scratch}/b", runs_per_batch=max(1, runs // 3))
+    assert sorted(tuple(r) for r in split.collect()) == whole
+    progress = spark.read.parquet(f"{scratch}/b/ingest_progress.parquet").count()
+    assert progress >= 3
+    # Nothing is pending any more: a further call applies no run and changes nothing.
+    again = ingest.ingest_runs_in_sequence(spark, landed, f"{scratch}/b", runs_per_batch=max(1, runs // 3))
+    assert sorted(tuple(r) for r in again.collect()) == whole
