@@ -33,7 +33,7 @@ def _genres(spark, root):
 
 
 def _responses(spark, root):
-    return _t(spark, root, "responses")
+    return tables.read_responses(spark, root)
 
 
 # --- stored tables and the watchlist ---------------------------------------

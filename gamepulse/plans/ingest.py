@@ -146,6 +146,7 @@ def apply_batch(
     facts = tables.read_table(spark, warehouse, "playercount")
     rejects = _rejects_of_runs(tables.read_table(spark, warehouse, "rejects"), responses)
 
+    responses = tables.spread_small(responses)
     folder = session.scratch_path(spark, "ingest-stage")
     stage = _stager(spark, folder)
     try:

@@ -41,6 +41,25 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return df.select(*schema.names)
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer splits than the cluster has cores.
+
+    A landed file with few row groups is read by few tasks, and parsing its
+    bodies would leave cores idle. Only such small inputs are repartitioned
+    (at most one split per core moves); a large input already has more splits
+    than cores and is returned unchanged, so its bodies never cross a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed responses table under ``folder``, spread over the cores if small."""
+    return spread_small(read_table(spark, folder, "responses"))
+
+
 def table_scan(spark: SparkSession, warehouse: str, name: str = "playercount") -> DataFrame:
     """A stored table for analysis: every row unchanged, declared columns and order."""
     return read_table(spark, warehouse, name)
