@@ -141,14 +141,16 @@ def classify_details(responses: DataFrame) -> DataFrame:
         "body",
         "_no_object",
         F.coalesce(F.col("_entry.success"), F.lit(False)).alias("_success"),
-        F.coalesce(F.size(F.json_object_keys(data_text)), F.lit(0)).alias("_fields"),
+        # Spark re-serialises extracted JSON compactly, so an object with at
+        # least one field is exactly a text starting with '{"'.
+        F.coalesce(data_text.startswith('{"'), F.lit(False)).alias("_has_fields"),
         F.from_json(data_text, DETAILS_SCHEMA).alias("_d"),
     )
     reason = F.coalesce(
         _transport_reason(F.col("status")),
         F.when(F.col("_no_object") & _is_bad_json(F.col("body")), F.lit("bad_json")),
         F.when(~F.col("_success"), F.lit("not_found")),
-        F.when(F.col("_fields") <= F.lit(0), F.lit("empty_details")),
+        F.when(~F.col("_has_fields"), F.lit("empty_details")),
     )
     genres = F.col("_d.genres")
     final = F.col("_d.price_overview.final")
