@@ -12,6 +12,7 @@ table once and everything downstream reads them back from there.
 
 from __future__ import annotations
 
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -34,11 +35,17 @@ DETAILS_URL = "https://store.steampowered.com/api/appdetails"
 
 
 class HttpTransport:
-    """Blocking HTTPS calls with a timeout; failures are returned, not raised."""
+    """Blocking HTTPS calls with a timeout; failures are returned, not raised.
 
-    def __init__(self, api_key: str | None = None, timeout: float = 10.0):
+    ``min_interval`` spaces the calls of one task by at least that many
+    seconds, so the total request rate is at most partitions / min_interval.
+    """
+
+    def __init__(self, api_key: str | None = None, timeout: float = 10.0, min_interval: float = 0.0):
         self.api_key = api_key
         self.timeout = timeout
+        self.min_interval = min_interval
+        self._last = 0.0
 
     def request(self, endpoint: str, appid: int) -> urllib.request.Request:
         if endpoint == schemas.COUNT_ENDPOINT:
@@ -51,7 +58,15 @@ class HttpTransport:
             raise ValueError(f"unknown endpoint {endpoint!r}")
         return urllib.request.Request(f"{url}?{urllib.parse.urlencode(query)}")
 
+    def _pace(self) -> None:
+        if self.min_interval > 0:
+            wait = self._last + self.min_interval - time.monotonic()
+            if wait > 0:
+                time.sleep(wait)
+            self._last = time.monotonic()
+
     def __call__(self, endpoint: str, appid: int) -> tuple:
+        self._pace()
         try:
             with urllib.request.urlopen(self.request(endpoint, appid), timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace"), None

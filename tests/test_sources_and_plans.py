@@ -177,3 +177,29 @@ def test_reports_pre_aggregate_before_the_catalogue_join(spark, sf001):
     join_at = plan.find("Join")
     partial_at = plan.rfind("partial_sum(playercount")
     assert join_at != -1 and partial_at > join_at  # the partial sum sits below (after, in text) the join
+
+
+def test_http_transport_paces_calls(monkeypatch):
+    import time as _time
+
+    t = fetch.HttpTransport(min_interval=0.05)
+    calls = []
+
+    def offline(*args, **kwargs):
+        calls.append(_time.monotonic())
+        raise OSError("no network")
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", offline)
+    for appid in (1, 2, 3):
+        assert t("count", appid) == (None, None, "OSError")
+    assert len(calls) == 3 and calls[2] - calls[0] >= 0.09
+
+
+def test_command_line_report(spark, sf0001, tmp_path, capsys):
+    from gamepulse.__main__ import main
+
+    out = tmp_path / "share"
+    main(["report", "game_daily_share", "--tables", sf0001, "--out", str(out)])
+    got = spark.read.parquet(str(out))
+    assert got.columns == ["name", "playercount", "avg_playercount_per_day", "share"]
+    assert got.count() == jobs.game_daily_share(spark, sf0001).count()
