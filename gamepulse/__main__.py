@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     checkpoint_root(spark)
     if args.command == "ingest":
         landed = tables.read_table(spark, args.landing, "responses")
-        print(ingest.apply_batch(spark, ingest.conform_responses(landed), args.warehouse))
+        print(ingest.apply_batch(spark, ingest.conform_responses(landed), args.warehouse, report=True))
     elif args.command == "replay":
         landed = tables.read_table(spark, args.landing, "responses")
         ingest.ingest_runs_in_sequence(spark, landed, args.warehouse, args.runs_per_batch)

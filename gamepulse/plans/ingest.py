@@ -138,8 +138,13 @@ def apply_batch(
     warehouse: str,
     order: tuple[str, str] = BY_FETCH_TIME,
     tz: str = "UTC",
-) -> dict[str, int]:
-    """Load one batch into the warehouse. Returns the rows appended per table."""
+    report: bool = False,
+) -> dict[str, int] | None:
+    """Load one batch into the warehouse.
+
+    With ``report`` the rows appended per table are counted and returned
+    (one small extra job per table).
+    """
     tables.create_tables(spark, warehouse)
     games = tables.read_table(spark, warehouse, "game_information")
     genres = tables.read_table(spark, warehouse, "game_genres")
@@ -151,21 +156,19 @@ def apply_batch(
     stage = _stager(spark, folder)
     try:
         out = plan_batch(responses, games, genres, facts, rejects, order, tz, stage)
+        # New games are read from the staged winners already.
         staged = {
             "game_genres": stage(out.genres, "new_genres"),
             "playercount": stage(out.samples, "new_samples"),
             "rejects": stage(out.rejects, "new_rejects"),
-            "game_information": stage(out.games, "new_games"),
+            "game_information": out.games,
         }
-        appended = {}
+        counts = {name: df.count() for name, df in staged.items()} if report else None
         # Games go last: reports join to the catalogue, so a batch stays hidden
         # until its games are written, and a replay finds the same new games.
         for name in ("game_genres", "playercount", "rejects", "game_information"):
-            df = staged[name]
-            appended[name] = df.count()
-            if appended[name]:
-                tables.append_table(df, warehouse, name)
-        return appended
+            tables.append_table(staged[name], warehouse, name)
+        return counts
     finally:
         _delete(spark, folder)
 
