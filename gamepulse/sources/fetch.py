@@ -29,19 +29,26 @@ from gamepulse.sources import tables
 # (endpoint, appid) -> (status, body, error); status is None on a transport failure.
 Transport = Callable[[str, int], tuple]
 
-# Public endpoints of the store's Web API: current players and store details.
-COUNT_URL = "https://api.steampowered.com/ISteamUserStats/GetNumberOfCurrentPlayers/v1/"
-DETAILS_URL = "https://store.steampowered.com/api/appdetails"
-
 
 class HttpTransport:
     """Blocking HTTPS calls with a timeout; failures are returned, not raised.
 
+    ``count_url`` is the current-players endpoint (query ``key`` and
+    ``appid``), ``details_url`` the store-details endpoint (query ``appids``).
     ``min_interval`` spaces the calls of one task by at least that many
     seconds, so the total request rate is at most partitions / min_interval.
     """
 
-    def __init__(self, api_key: str | None = None, timeout: float = 10.0, min_interval: float = 0.0):
+    def __init__(
+        self,
+        count_url: str,
+        details_url: str,
+        api_key: str | None = None,
+        timeout: float = 10.0,
+        min_interval: float = 0.0,
+    ):
+        self.count_url = count_url
+        self.details_url = details_url
         self.api_key = api_key
         self.timeout = timeout
         self.min_interval = min_interval
@@ -50,10 +57,10 @@ class HttpTransport:
     def request(self, endpoint: str, appid: int) -> urllib.request.Request:
         if endpoint == schemas.COUNT_ENDPOINT:
             query = {"key": self.api_key or "", "appid": appid}
-            url = COUNT_URL
+            url = self.count_url
         elif endpoint == schemas.DETAILS_ENDPOINT:
             query = {"appids": appid}
-            url = DETAILS_URL
+            url = self.details_url
         else:
             raise ValueError(f"unknown endpoint {endpoint!r}")
         return urllib.request.Request(f"{url}?{urllib.parse.urlencode(query)}")

@@ -66,9 +66,11 @@ def test_fetch_details_skips_stored_games(spark):
 
 
 def test_http_transport_builds_requests_without_storing_keys():
-    t = fetch.HttpTransport(api_key="made-up-key", timeout=1.0)
-    assert "appid=570" in t.request("count", 570).full_url
-    assert t.request("details", 570).full_url.endswith("appids=570")
+    # Made-up endpoints and key, for the test.
+    t = fetch.HttpTransport("https://api.example.test/players", "https://store.example.test/details",
+                            api_key="made-up-key", timeout=1.0)
+    assert t.request("count", 570).full_url == "https://api.example.test/players?key=made-up-key&appid=570"
+    assert t.request("details", 570).full_url == "https://store.example.test/details?appids=570"
 
 
 def test_create_tables_and_scan_keeps_declared_order(spark, scratch):
@@ -182,7 +184,8 @@ def test_reports_pre_aggregate_before_the_catalogue_join(spark, sf001):
 def test_http_transport_paces_calls(monkeypatch):
     import time as _time
 
-    t = fetch.HttpTransport(min_interval=0.05)
+    t = fetch.HttpTransport("https://api.example.test/players", "https://store.example.test/details",
+                            min_interval=0.05)
     calls = []
 
     def offline(*args, **kwargs):
