@@ -153,7 +153,12 @@ def stream_reject_counts(
 
 
 def read_reject_counts(spark: SparkSession, out_folder: str) -> DataFrame:
-    """The counts published by the latest micro-batch."""
+    """The counts published by the latest micro-batch.
+
+    A micro-batch replayed after a failure publishes the same rows under the
+    same batch id again, so the latest batch's rows are deduplicated.
+    """
     published = spark.read.parquet(tables.table_path(out_folder, REJECT_COUNTS))
     latest = published.agg(F.max("batch_id").alias("batch_id"))
-    return published.join(latest, "batch_id", "left_semi").select("endpoint", "reason", "rejects")
+    rows = published.join(latest, "batch_id", "left_semi")
+    return rows.select("endpoint", "reason", "rejects").distinct()

@@ -336,3 +336,13 @@ def test_runs_in_batches_equal_one_pass(spark, sf0001, scratch):
     # Nothing is pending any more: a further call applies no run and changes nothing.
     again = ingest.ingest_runs_in_sequence(spark, landed, f"{scratch}/b", runs_per_batch=max(1, runs // 3))
     assert sorted(tuple(r) for r in again.collect()) == whole
+
+
+def test_replayed_reject_count_batch_reads_once(spark, scratch):
+    out = f"{scratch}/out"
+    path = tables.table_path(out, ingest_stream.REJECT_COUNTS)
+    published = spark.createDataFrame([("count", "bad_json", 3, 0), ("count", "bad_json", 5, 1)],
+                                      "endpoint string, reason string, rejects long, batch_id long")
+    published.write.mode("append").parquet(path)
+    published.where("batch_id = 1").write.mode("append").parquet(path)  # the same batch published again
+    assert [tuple(r) for r in ingest_stream.read_reject_counts(spark, out).collect()] == [("count", "bad_json", 5)]
