@@ -346,3 +346,25 @@ def test_replayed_reject_count_batch_reads_once(spark, scratch):
     published.write.mode("append").parquet(path)
     published.where("batch_id = 1").write.mode("append").parquet(path)  # the same batch published again
     assert [tuple(r) for r in ingest_stream.read_reject_counts(spark, out).collect()] == [("count", "bad_json", 5)]
+
+
+def test_stream_of_many_files_equals_batches_in_file_order(spark, sf0001, scratch):
+    landed = tables.read_table(spark, sf0001, "responses")
+    cuts = landed.approxQuantile("run_id", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None, *cuts, None]
+    landing = f"{scratch}/landing"
+    parts = []
+    for i in range(4):
+        part = landed
+        if bounds[i] is not None:
+            part = part.where(F.col("run_id") > F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("run_id") <= F.lit(bounds[i + 1]))
+        parts.append(part)
+        # One landed file per part, written in run order.
+        part.coalesce(1).write.mode("append").parquet(landing)
+    stream = ingest_stream.read_responses_stream(spark, landing, max_files_per_trigger=1)
+    ingest_stream.stream_ingest(spark, stream, f"{scratch}/streamed", f"{scratch}/ck")
+    for part in parts:
+        ingest.hourly_ingest(spark, part, f"{scratch}/batched")
+    assert snapshot(spark, f"{scratch}/streamed") == snapshot(spark, f"{scratch}/batched")
