@@ -1,8 +1,10 @@
 """Command line: ``python -m gamepulse <command> ...``.
 
-  report NAME --tables DIR [--out PATH] [--show N]
-      run one job of ``gamepulse.jobs`` over a tables folder; write it as
-      Parquet to a new PATH, or print its first N rows
+  report NAME --tables DIR [--name A ...] [--genre X ...] [--k N] [--tz ZONE]
+         [--out PATH] [--show N]
+      run one job of ``gamepulse.jobs`` over a tables folder, with the
+      selections the job takes; write it as Parquet to a new PATH, or print
+      its first N rows
   ingest --landing DIR --warehouse DIR
       load every landed answer under DIR/responses.parquet (safe to repeat)
   replay --landing DIR --warehouse DIR [--runs-per-batch N]
@@ -42,6 +44,10 @@ def main(argv: list[str] | None = None) -> None:
     rep = sub.add_parser("report")
     rep.add_argument("name", choices=_job_names())
     rep.add_argument("--tables", required=True)
+    rep.add_argument("--name", action="append", dest="names", help="a game name to keep; repeatable")
+    rep.add_argument("--genre", action="append", dest="genres", help="a genre to keep; repeatable")
+    rep.add_argument("--k", type=int)
+    rep.add_argument("--tz")
     rep.add_argument("--out")
     rep.add_argument("--show", type=int, default=20)
 
@@ -60,7 +66,19 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, extra=extra)
 
     if args.command == "report":
-        df = getattr(jobs, args.name)(spark, args.tables)
+        fn = getattr(jobs, args.name)
+        accepted = inspect.signature(fn).parameters
+        given = {
+            "names": args.names,
+            "genres": args.genres,
+            "k": args.k,
+            "tz": args.tz,
+        }
+        params = {key: value for key, value in given.items() if value is not None}
+        unknown = [key for key in params if key not in accepted]
+        if unknown:
+            parser.error(f"{args.name} takes no {', '.join(unknown)}")
+        df = fn(spark, args.tables, **params)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

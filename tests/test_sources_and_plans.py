@@ -206,3 +206,13 @@ def test_command_line_report(spark, sf0001, tmp_path, capsys):
     got = spark.read.parquet(str(out))
     assert got.columns == ["name", "playercount", "avg_playercount_per_day", "share"]
     assert got.count() == jobs.game_daily_share(spark, sf0001).count()
+
+
+def test_command_line_selection(spark, sf0001, tmp_path):
+    from gamepulse.__main__ import main
+
+    name = jobs.distinct_games(spark, sf0001).where("name IS NOT NULL").first().name
+    out = tmp_path / "profile"
+    main(["report", "hourly_profile", "--tables", sf0001, "--name", name, "--out", str(out)])
+    got = sorted(tuple(r) for r in spark.read.parquet(str(out)).collect())
+    assert got == sorted(tuple(r) for r in jobs.hourly_profile(spark, sf0001, names=[name]).collect())
