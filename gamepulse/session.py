@@ -47,23 +47,19 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The shared checkpoint folder of the session.
 
-
-def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` only when none is set."""
+    When none is set it is a folder in the warehouse directory, which a cluster
+    keeps on storage that every executor reaches.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -4,9 +4,12 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, REPO)
+# Python workers import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
 
-from gamepulse.session import build_session, ensure_checkpoint_root
+from gamepulse.session import build_session
 
 
 def _data_root() -> str:
@@ -33,9 +36,13 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="gamepulse-tests", shuffle_partitions=4)
+    session = build_session(
+        "local[4]",
+        app_name="gamepulse-tests",
+        shuffle_partitions=4,
+        extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")},
+    )
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_root(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
