@@ -18,7 +18,8 @@ from gamepulse.llm.arrow import staged
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
     both = links.select("a", "b").union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    # A staged table, and not an aggregate, lets adaptive execution split a hub in the join.
+    least = staged(both.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
     return (
         both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
     )
