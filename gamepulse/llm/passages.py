@@ -79,14 +79,17 @@ def anchors(shingles: np.ndarray, bands: int) -> list[tuple[int, int]]:
 
 
 def signatures(text: Column, bands: int) -> Column:
-    """Number of words, word codes and band anchors of a text column, as ``SIGNED``."""
+    """Number of words, word codes and band anchors of a text column, as ``SIGNED``.
+
+    The codes kept for the verification have 16 bits, so a shingle has 80.
+    """
     anchor = pa.struct([("hash", pa.int64()), ("at", pa.int32())])
     kind = pa.struct([("n_words", pa.int32()), ("words", pa.binary()), ("anchors", pa.list_(anchor))])
 
     def sign(text: str | None) -> dict:
         codes = word_codes(text)
         found = [{"hash": h, "at": a} for h, a in anchors(shingle_hashes(codes), bands)]
-        return {"n_words": len(codes), "words": codes.astype("<u4").tobytes(), "anchors": found}
+        return {"n_words": len(codes), "words": codes.astype("<u2").tobytes(), "anchors": found}
 
     def start():
         return lambda texts: pa.array([sign(t.as_py()) for t in texts], kind)
@@ -131,7 +134,7 @@ def _verified() -> Column:
         def work(pairs: pa.Array) -> pa.Array:
             rows = []
             for own, other, first in zip(*(pairs.field(k).to_pylist() for k in range(3))):
-                runs = repeated_runs(np.frombuffer(own, "<u4"), np.frombuffer(other, "<u4"))
+                runs = repeated_runs(np.frombuffer(own, "<u2"), np.frombuffer(other, "<u2"))
                 rows.append([(first + a, first + b) for a, b in runs])
             return _as_ranges(rows)
 
@@ -148,7 +151,7 @@ def _merged(ranges: str) -> Column:
 
 
 def _slice(words: str, begin: Column, until: Column) -> Column:
-    return F.substring(F.col(words), 4 * begin + 1, 4 * (until - begin))
+    return F.substring(F.col(words), 2 * begin + 1, 2 * (until - begin))
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", bands: int | None = None) -> DataFrame:
@@ -164,7 +167,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "signatures",
     )
     long = rows.where((F.col("n_words") >= PARAGRAPH_WORDS) & F.col("doc").isNotNull())
-    first = long.groupBy("digest").agg(F.min("doc").alias("first"))
+    first = staged(long.groupBy("digest").agg(F.min("doc").alias("first")), "first-copies")
     copies = long.select("doc", "digest", "n_words").join(first, "digest").where("doc > first")
     copies = staged(copies.select("doc", "first", "n_words"), "copies")
     texts = long.join(copies.select("doc").distinct(), "doc", "left_anti")
