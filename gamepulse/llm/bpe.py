@@ -90,7 +90,7 @@ def encode(text: Column, ranks: bytes) -> Column:
     def start():
         enc = encoding(ranks)
         return lambda texts: pa.array(
-            [encode_text(enc, t or "").astype("<u4").tobytes() for t in texts.to_pylist()],
+            [encode_text(enc, t.as_py() or "").astype("<u4").tobytes() for t in texts],
             pa.binary(),
         )
 
@@ -103,7 +103,7 @@ def decode(ids: Column, ranks: bytes) -> Column:
     def start():
         enc = encoding(ranks)
         return lambda packed: pa.array(
-            [enc.decode_bytes(np.frombuffer(p or b"", dtype="<u4").tolist()) for p in packed.to_pylist()],
+            [enc.decode_bytes(np.frombuffer(p.as_py() or b"", dtype="<u4").tolist()) for p in packed],
             pa.binary(),
         )
 
