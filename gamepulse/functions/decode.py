@@ -12,16 +12,14 @@ either a decoded value or the first reason code that applies to it:
   its ``data`` is not an object with at least one field; a decoded answer may
   further be flagged ``price_overflow`` and ``bad_genre``.
 
-JSON is parsed by Spark's built-in readers (``from_json``, ``try_parse_json``)
-with narrow schemas, so long descriptions in the store answer are skipped, not
-materialised.
+JSON is parsed into variants by Spark's built-in readers, and a field is used only
+when its value has the JSON type it should have.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gamepulse.schemas import COUNT_ENDPOINT, DETAILS_ENDPOINT
 from gamepulse.functions.fields import MAX_PRICE_CENTS
@@ -29,25 +27,7 @@ from gamepulse.functions.fields import MAX_PRICE_CENTS
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-# Fields of the store details object the catalogue uses.
-DETAILS_SCHEMA = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("developers", T.ArrayType(T.StringType())),
-        T.StructField("publishers", T.ArrayType(T.StringType())),
-        T.StructField("release_date", T.StructType([T.StructField("date", T.StringType())])),
-        T.StructField("price_overview", T.StructType([T.StructField("final", T.LongType())])),
-        T.StructField(
-            "genres",
-            T.ArrayType(T.StructType([T.StructField("description", T.StringType())])),
-        ),
-    ]
-)
-
-_TOP_LEVEL = T.MapType(T.StringType(), T.StringType())
-_ENTRY = T.StructType(
-    [T.StructField("success", T.BooleanType()), T.StructField("data", T.StringType())]
-)
+INT64_MAX = 2**63 - 1
 
 
 def _fence(df: DataFrame) -> DataFrame:
@@ -68,8 +48,21 @@ def _transport_reason(status: Column) -> Column:
     )
 
 
-def _is_bad_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNull()
+def _is_json(body: Column) -> Column:
+    """Whether the text is one JSON value and nothing else."""
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    return F.coalesce(F.size(F.from_json(wrapped, "array<string>")) == 1, F.lit(False))
+
+
+def _accept_repeated_keys(df: DataFrame) -> None:
+    """A JSON object may repeat a key (the last one counts); by default Spark's variants refuse it."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _text(variant: str, path: str) -> Column:
+    """The value at ``path`` when it is a JSON string, and not a number or object."""
+    is_text = F.expr(f"schema_of_variant(variant_get({variant}, '{path}')) = 'STRING'")
+    return F.when(is_text, F.expr(f"try_variant_get({variant}, '{path}', 'string')"))
 
 
 def classify_counts(responses: DataFrame) -> DataFrame:
@@ -78,13 +71,14 @@ def classify_counts(responses: DataFrame) -> DataFrame:
     Columns: run_id, appid, fetched_at, player_count (INT, NULL when rejected),
     reason (NULL when valid).
     """
+    _accept_repeated_keys(responses)
     rows = responses.where(F.col("endpoint") == F.lit(COUNT_ENDPOINT))
     parsed = rows.select(
         "run_id",
         "appid",
         "fetched_at",
         "status",
-        F.try_parse_json("body").alias("_v"),
+        F.when(_is_json(F.col("body")), F.try_parse_json("body")).alias("_v"),
     )
     value = F.expr("variant_get(_v, '$.response.player_count')")
     typed = parsed.select(
@@ -119,58 +113,57 @@ def classify_details(responses: DataFrame) -> DataFrame:
     developers, publishers, release_date_text, price_final, genres (the
     descriptions in list order), price_overflow, bad_genre.
     """
+    _accept_repeated_keys(responses)
     rows = responses.where(F.col("endpoint") == F.lit(DETAILS_ENDPOINT))
-    top = F.from_json(F.col("body"), _TOP_LEVEL)
-    step1 = rows.select("run_id", "appid", "fetched_at", "status", "body", top.alias("_top"))
-    entry_text = F.element_at(F.col("_top"), F.col("appid").cast("string"))
-    step2 = step1.select(
-        "run_id",
-        "appid",
-        "fetched_at",
-        "status",
-        "body",
-        F.col("_top").isNull().alias("_no_object"),
-        F.from_json(entry_text, _ENTRY).alias("_entry"),
-    )
-    data_text = F.col("_entry.data")
-    step3 = step2.select(
+    valid = _is_json(F.col("body"))
+    top = F.when(valid, F.from_json("body", "map<string,variant>"))
+    entry = rows.select(
         "run_id",
         "appid",
         "fetched_at",
         "status",
-        "body",
-        "_no_object",
-        F.coalesce(F.col("_entry.success"), F.lit(False)).alias("_success"),
-        # Spark re-serialises extracted JSON compactly, so an object with at
-        # least one field is exactly a text starting with '{"'.
-        F.coalesce(data_text.startswith('{"'), F.lit(False)).alias("_has_fields"),
-        F.from_json(data_text, DETAILS_SCHEMA).alias("_d"),
+        valid.alias("_valid"),
+        F.element_at(top, F.col("appid").cast("string")).alias("_e"),
     )
+    fields = F.coalesce(F.expr("schema_of_variant(variant_get(_e, '$.data'))"), F.lit(""))
     reason = F.coalesce(
         _transport_reason(F.col("status")),
-        F.when(F.col("_no_object") & _is_bad_json(F.col("body")), F.lit("bad_json")),
-        F.when(~F.col("_success"), F.lit("not_found")),
-        F.when(~F.col("_has_fields"), F.lit("empty_details")),
+        F.when(~F.col("_valid"), F.lit("bad_json")),
+        F.when(
+            ~F.coalesce(F.expr("schema_of_variant(variant_get(_e, '$.success')) = 'BOOLEAN' AND try_variant_get(_e, '$.success', 'boolean')"), F.lit(False)),
+            F.lit("not_found"),
+        ),
+        F.when(~fields.startswith("OBJECT<") | (fields == "OBJECT<>"), F.lit("empty_details")),
+    )
+    # An integer beyond 64 bits is kept as the largest one, so it still counts as too large.
+    final = F.when(
+        F.expr(r"schema_of_variant(variant_get(_e, '$.data.price_overview.final')) RLIKE '^(BIGINT|DECIMAL\\([0-9]+,0\\))$'"),
+        F.expr(f"least(greatest(try_variant_get(_e, '$.data.price_overview.final', 'decimal(38,0)'), -{INT64_MAX}), {INT64_MAX})").cast("long"),
+    )
+    genres = F.transform(
+        F.expr("try_variant_get(_e, '$.data.genres', 'array<variant>')"),
+        lambda g: F.when(
+            F.schema_of_variant(F.variant_get(g, "$.description", "variant")) == "STRING",
+            F.try_variant_get(g, "$.description", "string"),
+        ),
     )
-    genres = F.col("_d.genres")
-    final = F.col("_d.price_overview.final")
     decoded = reason.isNull()
-    out = step3.select(
+    parsed = entry.select(
         "run_id",
         "appid",
         "fetched_at",
         reason.alias("reason"),
-        F.when(decoded, F.col("_d.name")).alias("name"),
-        F.when(decoded, F.col("_d.developers")).alias("developers"),
-        F.when(decoded, F.col("_d.publishers")).alias("publishers"),
-        F.when(decoded, F.col("_d.release_date.date")).alias("release_date_text"),
+        F.when(decoded, _text("_e", "$.data.name")).alias("name"),
+        F.when(decoded, F.expr("try_variant_get(_e, '$.data.developers', 'array<string>')")).alias("developers"),
+        F.when(decoded, F.expr("try_variant_get(_e, '$.data.publishers', 'array<string>')")).alias("publishers"),
+        F.when(decoded, _text("_e", "$.data.release_date.date")).alias("release_date_text"),
         F.when(decoded, final).alias("price_final"),
-        F.when(decoded, F.transform(genres, lambda g: g["description"])).alias("genres"),
-        (decoded & F.coalesce(final > F.lit(MAX_PRICE_CENTS), F.lit(False))).alias("price_overflow"),
-        (
-            decoded
-            & F.coalesce(F.exists(genres, lambda g: g.isNull() | g["description"].isNull()), F.lit(False))
-        ).alias("bad_genre"),
+        F.when(decoded, genres).alias("genres"),
+    )
+    out = parsed.select(
+        "*",
+        F.coalesce(F.col("price_final") > F.lit(MAX_PRICE_CENTS), F.lit(False)).alias("price_overflow"),
+        F.coalesce(F.exists("genres", lambda g: g.isNull()), F.lit(False)).alias("bad_genre"),
     )
     return _fence(out)
 

@@ -33,7 +33,7 @@ def _genres(spark, root):
 
 
 def _responses(spark, root):
-    return tables.read_responses(spark, root)
+    return tables.read_table(spark, root, "responses")
 
 
 # --- stored tables and the watchlist ---------------------------------------

@@ -53,8 +53,10 @@ def player_count_forecast(
         (F.col("_last") + F.col("ahead") * F.lit(3_600)).alias("_t"),
     ).withColumn("hour", F.pmod(F.floor(F.col("_t") / F.lit(3_600)), F.lit(24)).cast("int"))
 
-    out = future.join(seasonal, ["game_id", "hour"], "left").join(level, "game_id", "left")
-    fitted = F.coalesce(F.col("_season"), F.lit(0.0)) * F.coalesce(F.col("_ratio"), F.lit(1.0))
+    # An hour of the day without a recent sample takes the game's recent mean.
+    mean = recent.groupBy("game_id").agg(F.avg("_y").alias("_mean"))
+    out = future.join(seasonal, ["game_id", "hour"], "left").join(level, "game_id", "left").join(mean, "game_id")
+    fitted = F.coalesce(F.col("_season"), F.col("_mean")) * F.coalesce(F.col("_ratio"), F.lit(1.0))
     return out.select(
         "game_id",
         F.timestamp_seconds(F.col("_t")).alias("hour_start"),

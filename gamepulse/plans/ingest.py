@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse import session
@@ -151,7 +151,6 @@ def apply_batch(
     facts = tables.read_table(spark, warehouse, "playercount")
     rejects = _rejects_of_runs(tables.read_table(spark, warehouse, "rejects"), responses)
 
-    responses = tables.spread_small(responses)
     folder = session.scratch_path(spark, "ingest-stage")
     stage = _stager(spark, folder)
     try:
@@ -192,12 +191,12 @@ def conform_responses(responses: DataFrame) -> DataFrame:
 PROGRESS_TABLE = "ingest_progress"
 
 
-def _applied_through(spark: SparkSession, warehouse: str) -> int | None:
+def _pending(spark: SparkSession, landed: DataFrame, warehouse: str) -> DataFrame:
+    """Landed rows of the runs that no earlier call has applied, however late they landed."""
     path = tables.table_path(warehouse, PROGRESS_TABLE)
     if not tables._exists(spark, path):
-        return None
-    row = spark.read.parquet(path).agg(F.max("run_id")).first()
-    return row[0] if row else None
+        return landed
+    return landed.join(spark.read.schema("run_id long").parquet(path), "run_id", "left_anti")
 
 
 def ingest_runs_in_sequence(
@@ -215,41 +214,30 @@ def ingest_runs_in_sequence(
     holding an accepted sample for it. So consecutive runs are applied
     together, ``runs_per_batch`` at a time (all pending runs by default),
     each batch against the tables the earlier batches left. After each batch
-    the last applied run is recorded in ``ingest_progress``; a later call
-    resumes from the first run after it. Returns the whole fact table.
+    its runs are recorded in ``ingest_progress``; a later call applies all runs
+    that aren't there, also those that landed late. Returns the whole fact table.
     """
     landed = conform_responses(responses)
-    done = _applied_through(spark, warehouse)
-    pending = landed if done is None else landed.where(F.col("run_id") > F.lit(done))
-    bounds = _run_bounds(pending, runs_per_batch)
-    lower = done
+    bounds = _run_bounds(_pending(spark, landed, warehouse), runs_per_batch)
     for upper in bounds:
-        batch = pending.where(F.col("run_id") <= F.lit(upper))
-        if lower is not None:
-            batch = batch.where(F.col("run_id") > F.lit(lower))
+        # Runs up to this bound that earlier batches applied are no longer pending.
+        batch = _pending(spark, landed, warehouse).where(F.col("run_id") <= F.lit(upper))
         apply_batch(spark, batch, warehouse, BY_RUN, tz)
-        spark.createDataFrame([(int(upper),)], "run_id long").write.mode("append").parquet(
-            tables.table_path(warehouse, PROGRESS_TABLE)
-        )
-        lower = upper
+        applied = batch.select("run_id").distinct()
+        applied.write.mode("append").parquet(tables.table_path(warehouse, PROGRESS_TABLE))
     return tables.read_table(spark, warehouse, "playercount")
 
 
 def _run_bounds(pending: DataFrame, runs_per_batch: int | None) -> list[int]:
-    """Upper run ids of consecutive batches of about ``runs_per_batch`` runs.
+    """Upper run ids of consecutive batches of ``runs_per_batch`` runs.
 
-    Boundaries come from a distributed quantile summary of the distinct run
-    ids, so no task sees every run id and only one boundary per batch reaches
-    the driver. Any split into consecutive run ranges gives the same result,
-    so approximate boundaries are exact enough.
+    One task numbers the runs. Each batch is a job of its own, so their number, and
+    with it that of the runs, is small wherever batches are asked for.
     """
     runs = pending.select("run_id").where(F.col("run_id").isNotNull()).distinct()
-    stats = runs.agg(F.count(F.lit(1)).alias("n"), F.max("run_id").alias("top")).first()
-    if not stats.n:
-        return []
-    if runs_per_batch is None or stats.n <= runs_per_batch:
-        return [int(stats.top)]
-    batches = -(-stats.n // runs_per_batch)
-    probs = [i / batches for i in range(1, batches)]
-    cuts = runs.approxQuantile("run_id", probs, 1.0 / (4 * batches))
-    return sorted({int(c) for c in cuts} | {int(stats.top)})
+    top = runs.agg(F.max("run_id")).first()[0]
+    if top is None or runs_per_batch is None:
+        return [] if top is None else [int(top)]
+    numbered = runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).alias("n"))
+    cuts = numbered.where(F.col("n") % runs_per_batch == 0).select("run_id").collect()
+    return sorted({int(r.run_id) for r in cuts} | {int(top)})

@@ -606,9 +606,8 @@ WHERE NOT EXISTS (SELECT 1 FROM game_genres gg WHERE gg.game_id = g.game_id)
 
 def game_weekly_trend(facts: DataFrame, games: DataFrame) -> DataFrame:
     """Per catalogued game and ISO week (starting Monday): player-hours per
-    sampled day in that week, the same figure of the game's previous sampled
-    week, and the relative change (NULL for a game's first week or when the
-    previous figure is 0).
+    sampled day in that week, the same figure of the week before, and the
+    relative change (NULL when the week before has no samples or a figure of 0).
 
     The window runs per game over at most one row per week, so no partition
     grows with the number of samples.
@@ -618,7 +617,9 @@ def game_weekly_trend(facts: DataFrame, games: DataFrame) -> DataFrame:
         F.sum("_sum").cast("long").alias("playercount"), F.count(F.lit(1)).alias("days")
     )
     avg = weekly.withColumn("avg_playercount_per_day", F.col("playercount") / F.col("days"))
-    prev = F.lag("avg_playercount_per_day").over(Window.partitionBy("game_id").orderBy("week_start"))
+    by_week = Window.partitionBy("game_id").orderBy("week_start")
+    adjacent = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    prev = F.when(adjacent, F.lag("avg_playercount_per_day").over(by_week))
     return avg.select(
         "game_id",
         "week_start",
@@ -641,7 +642,8 @@ WITH w AS (
 ), a AS (
   SELECT *, playercount::DOUBLE / days AS avg_playercount_per_day FROM w
 ), l AS (
-  SELECT *, lag(avg_playercount_per_day) OVER (PARTITION BY game_id ORDER BY week_start) AS previous_avg FROM a
+  SELECT a.*, b.avg_playercount_per_day AS previous_avg
+  FROM a LEFT JOIN a b ON b.game_id = a.game_id AND b.week_start = a.week_start - 7
 )
 SELECT game_id, week_start, playercount, days, avg_playercount_per_day, previous_avg,
        CASE WHEN previous_avg IS NULL OR previous_avg = 0 THEN NULL

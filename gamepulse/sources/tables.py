@@ -41,25 +41,6 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return df.select(*schema.names)
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than the cluster has cores.
-
-    A landed file with few row groups is read by few tasks, and parsing its
-    bodies would leave cores idle. Only such small inputs are repartitioned
-    (at most one split per core moves); a large input already has more splits
-    than cores and is returned unchanged, so its bodies never cross a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed responses table under ``folder``, spread over the cores if small."""
-    return spread_small(read_table(spark, folder, "responses"))
-
-
 def table_scan(spark: SparkSession, warehouse: str, name: str = "playercount") -> DataFrame:
     """A stored table for analysis: every row unchanged, declared columns and order."""
     return read_table(spark, warehouse, name)
@@ -80,25 +61,19 @@ def create_tables(spark: SparkSession, warehouse: str) -> list[str]:
     return created
 
 
-def append_table(df: DataFrame, warehouse: str, name: str, spread: int = 8) -> None:
+def append_table(df: DataFrame, warehouse: str, name: str) -> None:
     """Append rows to a stored table, conformed to its declared schema.
 
-    Rows of the fact table are clustered by their date partition, spread over
-    at most ``spread`` tasks per date by a hash of the game, so an append
-    writes a bounded number of files per touched date while a batch holding a
-    single date is still written in parallel.
+    Rows of a partitioned table are brought together by partition. Spark sizes the
+    write from the data: a large date is split over several tasks, small ones share one.
     """
     schema = schemas.ALL_TABLES[name]
     out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     parts = schemas.PARTITION_COLUMNS.get(name)
     if parts:
-        bucket = F.pmod(F.xxhash64(out[schema.names[0]]), F.lit(spread))
-        writer = out.repartition(*parts, bucket).write
+        writer = out.hint("rebalance", *parts).write.mode("append").partitionBy(*parts)
     else:
-        writer = out.write
-    writer = writer.mode("append")
-    if parts:
-        writer = writer.partitionBy(*parts)
+        writer = out.write.mode("append")
     writer.parquet(table_path(warehouse, name))
 
 
