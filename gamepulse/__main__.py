@@ -9,6 +9,10 @@
       load every landed answer under DIR/responses.parquet (safe to repeat)
   replay --landing DIR --warehouse DIR [--runs-per-batch N]
       apply landed runs in run order, resuming after the last applied run
+  poll --watchlist CSV --warehouse DIR --count-url URL --details-url URL [--api-key KEY]
+      one scheduled run: ask both APIs about every watched game, land the
+      answers in DIR/responses.parquet and ingest them; the key may also
+      stand in the environment variable STORE_API_KEY
   stream --landing DIR --warehouse DIR --checkpoint DIR [--every "1 hour"]
       keep ingesting newly landed files; without --every, catch up and stop
 
@@ -20,11 +24,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from gamepulse import jobs
 from gamepulse.plans import ingest
 from gamepulse.session import build_session, checkpoint_root, CHECKPOINT_CONF
-from gamepulse.sources import tables
+from gamepulse.sources import fetch, tables, watchlist
 from gamepulse.streaming import ingest_stream
 
 
@@ -35,7 +40,7 @@ def _job_names() -> list[str]:
     )
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, transport: fetch.Transport | None = None) -> None:
     parser = argparse.ArgumentParser(prog="gamepulse")
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
@@ -61,6 +66,13 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--checkpoint", required=True)
             p.add_argument("--every", default=None)
 
+    poll = sub.add_parser("poll", help="ask both APIs about every watched game, then store the answers")
+    poll.add_argument("--watchlist", required=True, help="CSV file with the app ids")
+    poll.add_argument("--warehouse", required=True)
+    poll.add_argument("--count-url", default="")
+    poll.add_argument("--details-url", default="")
+    poll.add_argument("--api-key", default=os.environ.get("STORE_API_KEY"))
+
     args = parser.parse_args(argv)
     extra = {CHECKPOINT_CONF: args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(args.master, extra=extra)
@@ -89,6 +101,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "ingest":
         landed = tables.read_table(spark, args.landing, "responses")
         print(ingest.apply_batch(spark, ingest.conform_responses(landed), args.warehouse, report=True))
+    elif args.command == "poll":
+        ids = watchlist.watchlist_scan(watchlist.read_watchlist_csv(spark, args.watchlist))
+        api = transport or fetch.HttpTransport(args.count_url, args.details_url, api_key=args.api_key)
+        ingest.hourly_ingest(spark, fetch.poll_watchlist(spark, ids, args.warehouse, api), args.warehouse)
     elif args.command == "replay":
         landed = tables.read_table(spark, args.landing, "responses")
         ingest.ingest_runs_in_sequence(spark, landed, args.warehouse, args.runs_per_batch)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse import schemas
+from gamepulse import schemas, session
 from gamepulse.sources import tables
 
 # (endpoint, appid) -> (status, body, error); status is None on a transport failure.
@@ -137,6 +137,20 @@ def fetch_game_details(
     return fetch_responses(unknown, schemas.DETAILS_ENDPOINT, transport, run_id, partitions)
 
 
+def land(answers: DataFrame, warehouse: str) -> DataFrame:
+    """Store answers in the warehouse's responses table, and return them as read back.
+
+    Answers are fetched when a frame is evaluated. Stored once, they can be read as
+    often as needed without another call.
+    """
+    spark = answers.sparkSession
+    path = session.scratch_path(spark, "answers")
+    answers.write.parquet(path)
+    landed = spark.read.schema(schemas.RESPONSES).parquet(path)
+    tables.append_table(landed, warehouse, "responses")
+    return landed
+
+
 def new_run_id(start: datetime | None = None) -> int:
     """A run id that grows with the run's start time (epoch milliseconds)."""
     start = start or datetime.now(timezone.utc)
@@ -152,15 +166,11 @@ def poll_watchlist(
     partitions: int = 8,
 ) -> DataFrame:
     """One scheduled run: details for ids not yet stored, then counts for all
-    ids, landed in the warehouse's responses table. Returns the run's rows as
-    read back from that table."""
+    ids, landed in the warehouse's responses table. Returns the run's rows."""
     run_id = new_run_id() if run_id is None else run_id
     tables.create_tables(spark, warehouse)
     games = tables.read_table(spark, warehouse, "game_information")
     details = fetch_game_details(ids, games, transport, run_id, partitions)
-    tables.append_table(details, warehouse, "responses")
     counts = fetch_player_counts(ids, transport, run_id, partitions)
-    tables.append_table(counts, warehouse, "responses")
-    landed = tables.read_table(spark, warehouse, "responses")
-    return landed.where(F.col("run_id") == F.lit(run_id))
+    return land(details, warehouse).union(land(counts, warehouse))
 

@@ -6,8 +6,8 @@ import pytest
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, REPO)
-# Python workers import the package too.
-os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
+# Python workers import the package and the helpers of the tests too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, f"{REPO}/tests", os.environ.get("PYTHONPATH")]))
 
 from gamepulse.session import build_session
 

@@ -119,3 +119,32 @@ def test_peak_hour_ties_take_lowest_hour(spark, tables):
 def test_games_without_genres(tables):
     _, games, genres = tables
     assert rows(reports.games_without_genres(games, genres)) == [(30, "Alpha")]
+
+
+def test_genre_reports(tables):
+    facts, games, genres = tables
+    got = {
+        name: sorted(rows(getattr(reports, name)(facts, games, genres)))
+        for name in ("total_per_genre", "distinct_genres", "genre_hourly_profile", "genre_daily_average", "games_per_genre")
+    }
+    assert got == {
+        "total_per_genre": [("Action", 720), ("Free To Play", 600), ("Strategy", 128)],
+        "distinct_genres": [("Action",), ("Free To Play",), ("Strategy",)],
+        "genre_hourly_profile": [
+            ("Action", 10, 150.0), ("Action", 11, 200.0), ("Action", 23, 70.0), ("Free To Play", 10, 200.0),
+            ("Free To Play", 11, 200.0), ("Strategy", 0, 8.0), ("Strategy", 10, 50.0), ("Strategy", 23, 70.0),
+        ],
+        "genre_daily_average": [("Action", 720, 3, 240.0), ("Free To Play", 600, 2, 300.0), ("Strategy", 128, 2, 64.0)],
+        "games_per_genre": [("Action", 2, 2), ("Free To Play", 1, 1), ("RPG", 1, 0), ("Strategy", 2, 2)],
+    }
+    weekdays = {r[:2]: r[-1] for r in rows(reports.genre_weekday_profile(facts, games, genres))}
+    assert weekdays == {
+        ("Action", "Monday"): 325.0, ("Action", "Sunday"): 70.0, ("Free To Play", "Monday"): 300.0,
+        ("Strategy", "Monday"): 50.0, ("Strategy", "Sunday"): 78.0,
+    }
+
+
+@pytest.mark.parametrize("selected, expected", [(None, 11), (["Strategy"], 3), ([], 0), ([None], 0), (["RPG", "Action"], 5)])
+def test_selection_of_genres(tables, selected, expected):
+    facts, games, genres = tables
+    assert len(rows(reports.filter_genres(facts, games, genres, selected))) == expected

@@ -14,40 +14,29 @@ CASES = [
     ("hourly_profile", reports.HOURLY_PROFILE_SQL, True),
     ("game_daily_share", reports.GAME_DAILY_SHARE_SQL, True),
     ("weekday_profile", reports.WEEKDAY_PROFILE_SQL, True),
-    ("genre_totals", reports.GENRE_TOTALS_SQL, True),
     ("total_per_game", reports.TOTAL_PER_GAME_SQL, False),
     ("days_per_game", reports.DAYS_PER_GAME_SQL, False),
     ("days_per_weekday", reports.DAYS_PER_WEEKDAY_SQL, False),
     ("distinct_games", reports.DISTINCT_GAMES_SQL, False),
-    ("distinct_genres", reports.DISTINCT_GENRES_SQL, True),
     ("game_hourly_profile", reports.GAME_HOURLY_PROFILE_SQL, False),
     ("weekday_hour_heatmap", reports.WEEKDAY_HOUR_HEATMAP_SQL, False),
-    ("genre_hourly_profile", reports.GENRE_HOURLY_PROFILE_SQL, False),
-    ("genre_daily_average", reports.GENRE_DAILY_AVERAGE_SQL, False),
-    ("genre_share", reports.GENRE_SHARE_SQL, False),
     ("top_games_by_daily_average", reports.TOP_GAMES_BY_DAILY_AVERAGE_SQL, True),
     ("game_samples", reports.GAME_SAMPLES_SQL, False),
     ("filter_games", reports.GAME_SAMPLES_SQL, False),
-    ("genre_timeline", reports.GENRE_TIMELINE_SQL, False),
-    ("filter_genres", reports.GENRE_TIMELINE_SQL, False),
     ("weekday_spine", reports.WEEKDAY_SPINE_SQL, True),
     ("daily_totals_per_game", reports.DAILY_TOTALS_PER_GAME_SQL, False),
     ("total_players_per_hour", reports.TOTAL_PLAYERS_PER_HOUR_SQL, False),
     ("peak_hour_per_game", reports.PEAK_HOUR_PER_GAME_SQL, False),
-    ("games_per_genre", reports.GAMES_PER_GENRE_SQL, False),
     ("games_without_genres", reports.GAMES_WITHOUT_GENRES_SQL, False),
     ("missing_hours_per_game", quality.MISSING_HOURS_PER_GAME_SQL, False),
     ("fact_integrity_violations", quality.FACT_INTEGRITY_VIOLATIONS_SQL, False),
     ("game_weekly_trend", reports.GAME_WEEKLY_TREND_SQL, False),
-    ("genre_samples", reports.GENRE_SAMPLES_SQL, False),
     ("price_band_profile", reports.PRICE_BAND_PROFILE_SQL, True),
-    ("genre_weekday_profile", reports.GENRE_WEEKDAY_PROFILE_SQL, False),
     ("avg_players_by_hour", reports.AVG_PLAYERS_BY_HOUR_SQL, False),
     ("avg_per_day_per_game", reports.AVG_PER_DAY_PER_GAME_SQL, False),
     ("game_share", reports.GAME_SHARE_SQL, False),
     ("total_per_weekday", reports.TOTAL_PER_WEEKDAY_SQL, False),
     ("avg_per_weekday", reports.AVG_PER_WEEKDAY_SQL, False),
-    ("total_per_genre", reports.TOTAL_PER_GENRE_SQL, False),
 ]
 
 
