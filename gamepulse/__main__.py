@@ -9,9 +9,10 @@
       load every landed answer under DIR/responses.parquet (safe to repeat)
   replay --landing DIR --warehouse DIR [--runs-per-batch N]
       apply landed runs in run order, resuming after the last applied run
-  poll --watchlist CSV --warehouse DIR --count-url URL --details-url URL [--api-key KEY]
-      one scheduled run: ask both APIs about every watched game, land the
-      answers in DIR/responses.parquet and ingest them; the key may also
+  poll --watchlist CSV --warehouse DIR --count-url URL --details-url URL --calls N
+       [--api-key KEY]
+      one scheduled run: ask both APIs about every watched game, with N calls
+      open at once, land the answers in DIR/responses.parquet and ingest them; the key may also
       stand in the environment variable STORE_API_KEY
   stream --landing DIR --warehouse DIR --checkpoint DIR [--every "1 hour"]
       keep ingesting newly landed files; without --every, catch up and stop
@@ -71,6 +72,7 @@ def main(argv: list[str] | None = None, transport: fetch.Transport | None = None
     poll.add_argument("--warehouse", required=True)
     poll.add_argument("--count-url", default="")
     poll.add_argument("--details-url", default="")
+    poll.add_argument("--calls", type=int, required=True, help="calls open at once")
     poll.add_argument("--api-key", default=os.environ.get("STORE_API_KEY"))
 
     args = parser.parse_args(argv)
@@ -104,7 +106,8 @@ def main(argv: list[str] | None = None, transport: fetch.Transport | None = None
     elif args.command == "poll":
         ids = watchlist.watchlist_scan(watchlist.read_watchlist_csv(spark, args.watchlist))
         api = transport or fetch.HttpTransport(args.count_url, args.details_url, api_key=args.api_key)
-        ingest.hourly_ingest(spark, fetch.poll_watchlist(spark, ids, args.warehouse, api), args.warehouse)
+        landed = fetch.poll_watchlist(spark, ids, args.warehouse, api, args.calls)
+        ingest.hourly_ingest(spark, landed, args.warehouse)
     elif args.command == "replay":
         landed = tables.read_table(spark, args.landing, "responses")
         ingest.ingest_runs_in_sequence(spark, landed, args.warehouse, args.runs_per_batch)

@@ -23,6 +23,9 @@ from gamepulse.functions.calendar import bucket_date, bucket_hour
 
 RESPONSE_KEY = ["run_id", "appid", "endpoint"]
 
+# Parts that each game's counts are split into, by run, for the join with the catalogue.
+RUN_SLICES = 8
+
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:
     """One row per (run_id, appid, endpoint): re-delivered copies are identical,
@@ -77,9 +80,17 @@ def game_references(games: DataFrame, added: DataFrame | None = None) -> DataFra
 
 
 def mark_known(counts: DataFrame, references: DataFrame) -> DataFrame:
-    """Add ``kept``: the sample's game is stored, or added at or before its run."""
-    refs = references.select(F.col("game_id").alias("_gid"), "added_run")
-    joined = counts.join(refs, counts["appid"] == refs["_gid"], "left")
+    """Add ``kept``: the sample's game is stored, or added at or before its run.
+
+    One game can hold a large part of all counts. The join key therefore holds a slice
+    of the runs beside the game, and each of the narrow references is repeated once per
+    slice. As no later grouping can reuse that partitioning, adaptive execution is free
+    to split a slice that is still too large.
+    """
+    slices = F.sequence(F.lit(0), F.lit(RUN_SLICES - 1))
+    refs = references.select(F.col("game_id").alias("_gid"), "added_run", F.explode(slices).alias("_slice"))
+    run_slice = F.pmod(F.hash(counts["run_id"]), F.lit(RUN_SLICES))
+    joined = counts.join(refs, (counts["appid"] == refs["_gid"]) & (run_slice == refs["_slice"]), "left")
     kept = refs["_gid"].isNotNull() & (
         F.col("added_run").isNull() | (F.col("added_run") <= F.col("run_id"))
     )

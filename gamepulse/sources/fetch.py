@@ -113,14 +113,18 @@ def fetch_responses(
     endpoint: str,
     transport: Transport,
     run_id: int,
-    partitions: int = 8,
+    partitions: int,
 ) -> DataFrame:
-    """Ask ``endpoint`` once for every ``appid`` of ``ids``; one responses row each."""
+    """Ask ``endpoint`` once for every ``appid`` of ``ids``; one responses row each.
+
+    ``partitions`` is the number of calls that may be open at once. It sets the request
+    rate, so each caller chooses it by what the API allows.
+    """
     spread = ids.select(F.col("appid").cast("long").alias("appid")).repartition(partitions)
     return spread.mapInPandas(_caller(endpoint, transport, run_id), schemas.RESPONSES)
 
 
-def fetch_player_counts(ids: DataFrame, transport: Transport, run_id: int, partitions: int = 8) -> DataFrame:
+def fetch_player_counts(ids: DataFrame, transport: Transport, run_id: int, partitions: int) -> DataFrame:
     """The current-players answer for every watched id."""
     return fetch_responses(ids, schemas.COUNT_ENDPOINT, transport, run_id, partitions)
 
@@ -130,7 +134,7 @@ def fetch_game_details(
     games: DataFrame,
     transport: Transport,
     run_id: int,
-    partitions: int = 8,
+    partitions: int,
 ) -> DataFrame:
     """The store-details answer for every watched id not yet catalogued."""
     unknown = ids.select("appid").join(games.select(F.col("game_id").alias("appid")), "appid", "left_anti")
@@ -162,8 +166,8 @@ def poll_watchlist(
     ids: DataFrame,
     warehouse: str,
     transport: Transport,
+    partitions: int,
     run_id: int | None = None,
-    partitions: int = 8,
 ) -> DataFrame:
     """One scheduled run: details for ids not yet stored, then counts for all
     ids, landed in the warehouse's responses table. Returns the run's rows."""

@@ -22,7 +22,7 @@ class Recorder:
 def test_landed_answers_are_fetched_once(spark, scratch, tmp_path):
     api = Recorder(tmp_path / "calls")
     ids = spark.createDataFrame([(7,), (8,)], "appid long")
-    got = fetch.land(fetch.fetch_player_counts(ids, api, run_id=1), scratch)
+    got = fetch.land(fetch.fetch_player_counts(ids, api, run_id=1, partitions=2), scratch)
     assert got.count() == 2 and len(got.collect()) == 2
     assert api.calls() == ["count:7", "count:8"]
     assert tables.read_table(spark, scratch, "responses").count() == 2
@@ -31,7 +31,7 @@ def test_landed_answers_are_fetched_once(spark, scratch, tmp_path):
 def test_poll_command(spark, scratch, tmp_path):
     api = Recorder(tmp_path / "calls")
     (tmp_path / "watchlist.csv").write_text("appid,description\n7,A\n 8 ,B\nn/a,C\n")
-    command = ["poll", "--watchlist", str(tmp_path / "watchlist.csv"), "--warehouse", scratch]
+    command = ["poll", "--watchlist", str(tmp_path / "watchlist.csv"), "--warehouse", scratch, "--calls", "2"]
     main(command, transport=api)
     assert api.calls() == ["count:7", "count:8", "details:7", "details:8"]
     facts = tables.read_table(spark, scratch, "playercount").collect()

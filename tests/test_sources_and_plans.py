@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 
 import sys
 
@@ -174,6 +175,18 @@ def test_fact_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<game_id:bigint,playercount:int>" in plan
 
 
+def test_counts_meet_the_catalogue_in_slices_of_runs(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(jobs.insert_samples(spark, sf001)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Joins on the game alone hold no counts: they drop stored games from the details.
+    on_game = [line for line in lines if re.search(r"MergeJoin \[(appid|game_id)#\d+L\], ", line)]
+    assert all("LeftAnti" in line for line in on_game)
+    assert any(re.search(r"MergeJoin \[appid#\d+L, pmod\(hash\(run_id", line) for line in lines)
+
+
 def test_reports_pre_aggregate_before_the_catalogue_join(spark, sf001):
     plan = _plan(jobs.total_per_game(spark, sf001))
     join_at = plan.find("Join")
