@@ -231,13 +231,16 @@ LEFT JOIN ({WINNERS_SQL}) w ON w.game_id = c.appid
 
 ENFORCE_GAME_REFERENCE_SQL = f"SELECT run_id, appid, kept FROM ({MARKED_COUNTS_SQL})"
 
+# The first accepted count of each game and hour, stored or not.
+ACCEPTED_SAMPLES_SQL = f"""
+SELECT appid AS game_id, CAST(timezone('UTC', fetched_at) AS DATE) AS date,
+       CAST(hour(timezone('UTC', fetched_at)) AS INTEGER) AS hour, player_count AS playercount
+FROM ({MARKED_COUNTS_SQL}) WHERE kept
+QUALIFY row_number() OVER (PARTITION BY game_id, date, hour ORDER BY fetched_at, run_id) = 1
+"""
+
 INSERT_SAMPLES_SQL = f"""
-SELECT game_id, hour, date, playercount FROM (
-  SELECT appid AS game_id, CAST(timezone('UTC', fetched_at) AS DATE) AS date,
-         CAST(hour(timezone('UTC', fetched_at)) AS INTEGER) AS hour, player_count AS playercount
-  FROM ({MARKED_COUNTS_SQL}) WHERE kept
-  QUALIFY row_number() OVER (PARTITION BY game_id, date, hour ORDER BY fetched_at, run_id) = 1
-) s
+SELECT game_id, hour, date, playercount FROM ({ACCEPTED_SAMPLES_SQL}) s
 WHERE NOT EXISTS (
   SELECT 1 FROM playercount p WHERE p.game_id = s.game_id AND p.date = s.date AND p.hour = s.hour
 )

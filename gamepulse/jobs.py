@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamepulse.functions import calendar, decode, fields
 from gamepulse.operators import inserts, keys, quality, rejects
-from gamepulse.plans import approx, forecast, reports
+from gamepulse.plans import approx, forecast, prices, reports, series
 from gamepulse.sources import tables, watchlist
 
 
@@ -179,6 +179,29 @@ def missing_hours_per_game(spark: SparkSession, root: str) -> DataFrame:
     return quality.missing_hours_per_game(_facts(spark, root))
 
 
+def reconcile_playercount(spark: SparkSession, root: str) -> DataFrame:
+    """Counts that an earlier ingest refused stay refused, if the folder holds its rejects."""
+    _, _, details, counts = _batch_parts(spark, root)
+    games = _games(spark, root)
+    added = inserts.winning_details(details, games).select("game_id", "run_id")
+    refused = None
+    if tables.table_exists(spark, root, "rejects"):
+        refused = rejects.unknown_game_counts(_t(spark, root, "rejects"))
+    marked = inserts.accepted_counts(counts, games, added, refused)
+    return quality.reconcile_playercount(keys.first_sample_per_hour(marked.where("kept")), _facts(spark, root))
+
+
+# --- prices over time ---------------------------------------------------------
+
+
+def game_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return prices.game_price_history(decode.decode_game_details(_responses(spark, root)))
+
+
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    return prices.price_change_effect(game_price_history(spark, root), first_sample_per_hour(spark, root))
+
+
 # --- reports -----------------------------------------------------------------
 
 
@@ -330,6 +353,14 @@ def genre_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.genre_weekday_profile(_facts(spark, root), _games(spark, root), _genres(spark, root))
 
 
+def hourly_series_filled(spark: SparkSession, root: str) -> DataFrame:
+    return series.hourly_series_filled(_facts(spark, root))
+
+
+def player_charts(spark: SparkSession, root: str) -> DataFrame:
+    return series.player_charts(_facts(spark, root), _games(spark, root))
+
+
 # --- approximate and predictive ------------------------------------------------
 
 
@@ -347,3 +378,7 @@ def approx_median_players_per_game(spark: SparkSession, root: str) -> DataFrame:
 
 def player_count_forecast(spark: SparkSession, root: str, horizon: int = 24) -> DataFrame:
     return forecast.player_count_forecast(_facts(spark, root), horizon)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_backtest(_facts(spark, root))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions.calendar import hour_start
+from gamepulse.functions import decode_sql
 from gamepulse.functions.decode import classify_counts, classify_details
 from gamepulse.operators.inserts import game_candidates
 from gamepulse.schemas import COUNT_ENDPOINT, DETAILS_ENDPOINT
@@ -161,3 +162,34 @@ SELECT game_id, min(h) AS first_hour, max(h) AS last_hour,
        (epoch(max(h)) - epoch(min(h)))::BIGINT // 3600 + 1 - count(*) AS missing
 FROM h GROUP BY game_id
 """
+
+
+def reconcile_playercount(accepted: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per date, how the stored hourly facts compare with the landed answers.
+
+    ``accepted`` holds the first accepted count of each game and hour. Columns: date, then
+    the numbers of keys that are stored with the landed count (``matching``), stored with
+    another one (``differing``), landed but not stored (``only_landed``) and stored
+    without a landed count (``only_stored``).
+    """
+    landed = accepted.select("game_id", "date", "hour", F.col("playercount").alias("_landed"))
+    stored = facts.select("game_id", "date", "hour", F.col("playercount").alias("_stored"))
+    both = landed.join(stored, ["game_id", "date", "hour"], "full")
+    same = F.col("_landed") == F.col("_stored")
+    return both.groupBy("date").agg(
+        F.count_if(same).alias("matching"),
+        F.count_if(~same).alias("differing"),
+        F.count_if(F.col("_stored").isNull()).alias("only_landed"),
+        F.count_if(F.col("_landed").isNull()).alias("only_stored"),
+    )
+
+
+RECONCILE_PLAYERCOUNT_SQL = f"""
+SELECT date,
+       count(*) FILTER (l.playercount = p.playercount) AS matching,
+       count(*) FILTER (l.playercount <> p.playercount) AS differing,
+       count(*) FILTER (p.playercount IS NULL) AS only_landed,
+       count(*) FILTER (l.playercount IS NULL) AS only_stored
+FROM ({decode_sql.ACCEPTED_SAMPLES_SQL}) l FULL JOIN playercount p USING (game_id, date, hour)
+GROUP BY date
+"""

@@ -60,6 +60,12 @@ def ingest_rejects(marked_counts: DataFrame, classified_details: DataFrame) -> D
     return count_rejects(marked_counts).unionByName(details_rejects(classified_details)).distinct()
 
 
+def unknown_game_counts(rejects: DataFrame) -> DataFrame:
+    """The calls (run_id, appid) whose count was refused for an unknown game."""
+    refused = (F.col("endpoint") == F.lit(COUNT_ENDPOINT)) & (F.col("reason") == F.lit("unknown_game"))
+    return rejects.where(refused).select("run_id", "appid")
+
+
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Rejected answers per endpoint and reason: distinct calls and distinct games."""
     calls = rejects.select("endpoint", "reason", "run_id", "appid").distinct()

@@ -48,7 +48,7 @@ from gamepulse.operators.inserts import (
     new_samples,
     winning_details,
 )
-from gamepulse.operators.rejects import REJECT_COLUMNS, ingest_rejects
+from gamepulse.operators.rejects import REJECT_COLUMNS, ingest_rejects, unknown_game_counts
 from gamepulse.schemas import RESPONSES
 from gamepulse.sources import tables
 
@@ -85,10 +85,7 @@ def plan_batch(
     counts_c = stage(classify_counts(responses), "counts")
     details_c = stage(classify_details(responses), "details")
     winners = stage(winning_details(decoded_details(details_c), games, order), "winners")
-    refused = rejects.where(
-        (F.col("endpoint") == F.lit("count")) & (F.col("reason") == F.lit("unknown_game"))
-    ).select("run_id", "appid")
-    marked = accepted_counts(counts_c, games, winners.select("game_id", "run_id"), refused)
+    marked = accepted_counts(counts_c, games, winners.select("game_id", "run_id"), unknown_game_counts(rejects))
     kept = decoded_counts(marked.where("kept"))
     samples = new_samples(kept, facts, tz, batch_dates(responses, tz), order)
     new_genres = genres_of_winners(winners, genres)

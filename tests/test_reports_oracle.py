@@ -6,7 +6,7 @@ import pytest
 
 from gamepulse import jobs
 from gamepulse.operators import quality
-from gamepulse.plans import reports
+from gamepulse.plans import prices, reports, series
 
 from oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -37,6 +37,11 @@ CASES = [
     ("game_share", reports.GAME_SHARE_SQL, False),
     ("total_per_weekday", reports.TOTAL_PER_WEEKDAY_SQL, False),
     ("avg_per_weekday", reports.AVG_PER_WEEKDAY_SQL, False),
+    ("reconcile_playercount", quality.RECONCILE_PLAYERCOUNT_SQL, False),
+    ("game_price_history", prices.GAME_PRICE_HISTORY_SQL, False),
+    ("price_change_effect", prices.PRICE_CHANGE_EFFECT_SQL, False),
+    ("hourly_series_filled", series.HOURLY_SERIES_FILLED_SQL, False),
+    ("player_charts", series.PLAYER_CHARTS_SQL, True),
 ]
 
 
