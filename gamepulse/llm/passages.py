@@ -60,7 +60,11 @@ def shingle_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 def anchors(shingles: np.ndarray, bands: int) -> list[tuple[int, int]]:
-    """The smallest hash of each paragraph in each band, and its place, once for each run."""
+    """The smallest hash of each paragraph in each band, and its place, once for each run.
+
+    Where the hash recurs, as in a word said over and over, a run goes on beyond that place;
+    then it is listed again, so that every paragraph holds a place listed for it.
+    """
     found = []
     if len(shingles) < SHINGLES:
         return found
@@ -72,9 +76,12 @@ def anchors(shingles: np.ndarray, bands: int) -> list[tuple[int, int]]:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
         rest = SHINGLES - width
         least = np.minimum(least[: len(least) - rest], least[rest:])
-        new = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-        at = new + sliding_window_view(values, SHINGLES)[new].argmin(axis=1)
-        found += zip(least[new].view(np.int64).tolist(), at.tolist())
+        at = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+        ends = np.r_[at[1:], len(least)]
+        while len(at):
+            last = at + SHINGLES - 1 - sliding_window_view(values, SHINGLES)[at, ::-1].argmin(axis=1)
+            found += zip(least[at].view(np.int64).tolist(), last.tolist())
+            at, ends = last[last + 1 < ends] + 1, ends[last + 1 < ends]
     return found
 
 
@@ -97,15 +104,20 @@ def signatures(text: Column, bands: int) -> Column:
     return batch_udf(start, SIGNED)(text)
 
 
+def similar_paragraphs(shingles: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Starts of the paragraphs whose similarity reaches the limit, a recurring shingle counted each time."""
+    shared = np.cumsum(np.r_[0, np.isin(shingles, others)])
+    shared = shared[SHINGLES:] - shared[:-SHINGLES]
+    return np.flatnonzero(shared / (2 * SHINGLES - shared) >= similarity)
+
+
 def repeated_runs(own: np.ndarray, other: np.ndarray, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
     """Word ranges of ``own`` in paragraphs that ``other`` repeats, given their word codes."""
     mine, theirs = shingle_hashes(own), shingle_hashes(other)
-    if min(len(mine), len(theirs)) < SHINGLES:
+    # One short run of a word in the other text must not answer for many in this one.
+    if min(len(mine), len(theirs)) < SHINGLES or not len(similar_paragraphs(theirs, mine, similarity)):
         return []
-    shared = np.cumsum(np.r_[0, np.isin(mine, theirs)])
-    shared = shared[SHINGLES:] - shared[:-SHINGLES]
-    starts = np.flatnonzero(shared / (2 * SHINGLES - shared) >= similarity)
-    return joined_ranges([(int(s), int(s) + PARAGRAPH_WORDS) for s in starts])
+    return joined_ranges([(int(s), int(s) + PARAGRAPH_WORDS) for s in similar_paragraphs(mine, theirs, similarity)])
 
 
 def joined_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -179,12 +191,18 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shift = (F.col("at") - F.col("f.at")).alias("shift")
     regions = hits.groupBy("doc", F.col("f.doc").alias("first"), shift).agg(F.min("at").alias("low"), F.max("at").alias("high"))
     margin = PARAGRAPH_WORDS + SHINGLE_WORDS
-    begin = F.greatest(F.col("low") - margin, F.lit(0), F.col("shift"))
-    regions = regions.select("doc", "first", "shift", begin.alias("own_from"), (F.col("high") + margin).alias("own_until"))
+    regions = regions.select(
+        "doc",
+        "first",
+        F.greatest(F.col("low") - margin, F.lit(0)).alias("own_from"),
+        (F.col("high") + margin).alias("own_until"),
+        F.greatest(F.col("low") - F.col("shift") - margin, F.lit(0)).alias("other_from"),
+        (F.col("high") - F.col("shift") + margin).alias("other_until"),
+    )
     words = texts.select("doc", "words")
     pairs = regions.join(words, "doc").withColumn("own", _slice("words", F.col("own_from"), F.col("own_until"))).drop("words")
     pairs = pairs.join(words.withColumnRenamed("doc", "first"), "first").withColumn(
-        "other", _slice("words", F.col("own_from") - F.col("shift"), F.col("own_until") - F.col("shift"))
+        "other", _slice("words", F.col("other_from"), F.col("other_until"))
     )
     found = staged(pairs.select("doc", "first", _verified().alias("ranges")).where(F.size("ranges") > 0), "repeats")
 
