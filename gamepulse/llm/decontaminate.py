@@ -194,7 +194,7 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         "m.n_words",
         "m.n_hit",
-        F.size("m.items").cast("long").alias("n_items"),
+        F.size(F.array_distinct("m.items")).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         (F.col("m.n_hit") > 0).alias("contaminated"),
         "m.longest_match",
