@@ -10,6 +10,11 @@ verified: a paragraph counts as repeated when its Jaccard similarity with the ot
 text at that place reaches ``SIMILARITY``. Documents that share a repeated paragraph
 form a component; the first occurrence of a passage stays and the later ones go.
 
+The first text with a hash may hold no more than a common line, while later ones share
+a whole passage around it. So places whose hash three or more have are joined again by
+the runs of words around them, each run to its own first place. The longest runs make
+their paragraphs similar by themselves: whatever comes first there is a true repeat.
+
 Equal texts are merged before the join and marked afterwards, so a group of copies
 costs one row for each copy. Null texts and texts shorter than a paragraph share
 nothing. Repetition inside one document isn't counted. Rows without an id are left
@@ -35,8 +40,13 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
 SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
+# Paragraphs that share the longest run are similar; beside one changed word there is room for the shortest.
+RUN_WORDS = (20, 32, 45)
+RUN_STEP = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SIGNED = "struct<n_words:int,words:binary,anchors:array<struct<hash:long,at:int>>>"
+PLACES_SQL = "array<struct<hash:long,at:int>>"
+SIGNED = f"struct<n_words:int,words:binary,anchors:{PLACES_SQL}>"
+PLACE = pa.struct([("hash", pa.int64()), ("at", pa.int32())])
 
 
 def tuned_bands(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -90,8 +100,7 @@ def signatures(text: Column, bands: int) -> Column:
 
     The codes kept for the verification have 16 bits, so a shingle has 80.
     """
-    anchor = pa.struct([("hash", pa.int64()), ("at", pa.int32())])
-    kind = pa.struct([("n_words", pa.int32()), ("words", pa.binary()), ("anchors", pa.list_(anchor))])
+    kind = pa.struct([("n_words", pa.int32()), ("words", pa.binary()), ("anchors", pa.list_(PLACE))])
 
     def sign(text: str | None) -> dict:
         codes = word_codes(text)
@@ -104,6 +113,37 @@ def signatures(text: Column, bands: int) -> Column:
     return batch_udf(start, SIGNED)(text)
 
 
+def run_hashes(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of words that hold the shingles at these places, and the place of each."""
+    sums = np.cumsum(np.r_[np.uint64(0), shingle_hashes(codes)], dtype=np.uint64)
+    hashes, places = [], []
+    for size in RUN_WORDS:
+        width = size - SHINGLE_WORDS + 1
+        for back in range(0, width, RUN_STEP):
+            inside = at[(at >= back) & (at - back + width < len(sums))]
+            hashes.append((sums[inside - back + width] - sums[inside - back]).view(np.int64))
+            places.append(inside)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def _runs() -> Column:
+    """Hashes and places of the runs around the places ``at`` of a text's ``words``."""
+
+    def start():
+        def work(rows: pa.Array) -> pa.Array:
+            found, ends = [], [0]
+            for words, at in zip(rows.field(0).to_pylist(), rows.field(1).to_pylist()):
+                found.append(run_hashes(np.frombuffer(words, "<u2"), np.array(at, dtype=np.int64)))
+                ends.append(ends[-1] + len(found[-1][0]))
+            hashes, places = (np.concatenate([np.empty(0, np.int64), *own]) for own in (zip(*found) if found else ((), ())))
+            flat = pa.StructArray.from_arrays([pa.array(hashes), pa.array(places.astype(np.int32))], fields=list(PLACE))
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+
+        return work
+
+    return batch_udf(start, PLACES_SQL)(F.struct("words", "at"))
+
+
 def similar_paragraphs(shingles: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
     """Starts of the paragraphs whose similarity reaches the limit, a recurring shingle counted each time."""
     shared = np.cumsum(np.r_[0, np.isin(shingles, others)])
@@ -166,6 +206,12 @@ def _slice(words: str, begin: Column, until: Column) -> Column:
     return F.substring(F.col(words), 2 * begin + 1, 2 * (until - begin))
 
 
+def _met(places: DataFrame) -> DataFrame:
+    """Places whose hash several documents have, with its first place ``f`` and its number of places ``n``."""
+    met = places.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("f"), F.max("doc").alias("last"), F.count("*").alias("n"))
+    return places.join(met.where("f.doc < last"), "hash").select("doc", "at", "f", "n")
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", bands: int | None = None) -> DataFrame:
     """For each row its key, ``n_words``, ``component_id`` and ``repeats``.
 
@@ -185,8 +231,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = long.join(copies.select("doc").distinct(), "doc", "left_anti")
 
     places = staged(texts.select("doc", F.explode("anchors").alias("a")).select("a.hash", "doc", "a.at"), "anchors")
-    met = places.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("f"), F.max("doc").alias("last")).where("f.doc < last")
-    hits = places.join(met, "hash").where("doc > f.doc")
+    met = staged(_met(places), "met")
+    words = texts.select("doc", "words")
+    crowded = met.where("n > 2").groupBy("doc").agg(F.collect_set("at").alias("at"))
+    # Not staged: making the runs twice takes less room than keeping them.
+    runs = words.join(crowded, "doc").select("doc", F.explode(_runs()).alias("r")).select("r.hash", "doc", "r.at")
+    hits = met.union(_met(runs)).where("doc > f.doc")
     # Hits of two documents with the same shift lie in one aligned region.
     shift = (F.col("at") - F.col("f.at")).alias("shift")
     regions = hits.groupBy("doc", F.col("f.doc").alias("first"), shift).agg(F.min("at").alias("low"), F.max("at").alias("high"))
@@ -199,7 +249,6 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.greatest(F.col("low") - F.col("shift") - margin, F.lit(0)).alias("other_from"),
         (F.col("high") - F.col("shift") + margin).alias("other_until"),
     )
-    words = texts.select("doc", "words")
     pairs = regions.join(words, "doc").withColumn("own", _slice("words", F.col("own_from"), F.col("own_until"))).drop("words")
     pairs = pairs.join(words.withColumnRenamed("doc", "first"), "first").withColumn(
         "other", _slice("words", F.col("other_from"), F.col("other_until"))
