@@ -12,4 +12,7 @@ Each module holds one operator and the query that runs it over a tables folder:
 * ``language``       language shares of each document
 * ``passages``       passages that repeat across documents
 * ``sharding``       shards of near equal size
+* ``whitening``      uncorrelated components of embeddings
+* ``repair``         order of turns in broken conversations
+* ``lattice``        near-duplicate embeddings
 """
