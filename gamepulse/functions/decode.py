@@ -48,10 +48,23 @@ def _transport_reason(status: Column) -> Column:
     )
 
 
-def _is_json(body: Column) -> Column:
-    """Whether the text is one JSON value and nothing else."""
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    return F.coalesce(F.size(F.from_json(wrapped, "array<string>")) == 1, F.lit(False))
+def _parse(rows: DataFrame) -> DataFrame:
+    """The rows with ``_json``, the body as the one element of an array, or NULL if it isn't JSON.
+
+    Spark's reader stops after the first value and ignores what follows. Text that
+    closes an array early can't close an object as well, so a body is valid when it
+    is the only element of an array and also the only value of an object.
+    """
+    body = F.col("body")
+    wrapped = rows.select(
+        "run_id", "appid", "fetched_at", "status",
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).alias("_list"),
+        F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).alias("_object"),
+    )
+    one = (F.size(F.expr("try_variant_get(_list, '$', 'array<variant>')")) == 1) & (
+        F.size(F.expr("try_variant_get(_object, '$', 'map<string,variant>')")) == 1
+    )
+    return wrapped.select("run_id", "appid", "fetched_at", "status", F.when(one, F.col("_list")).alias("_json"))
 
 
 def _accept_repeated_keys(df: DataFrame) -> None:
@@ -73,21 +86,14 @@ def classify_counts(responses: DataFrame) -> DataFrame:
     """
     _accept_repeated_keys(responses)
     rows = responses.where(F.col("endpoint") == F.lit(COUNT_ENDPOINT))
-    parsed = rows.select(
-        "run_id",
-        "appid",
-        "fetched_at",
-        "status",
-        F.when(_is_json(F.col("body")), F.try_parse_json("body")).alias("_v"),
-    )
-    value = F.expr("variant_get(_v, '$.response.player_count')")
-    typed = parsed.select(
+    value = F.expr("variant_get(_json, '$[0].response.player_count')")
+    typed = _parse(rows).select(
         "run_id",
         "appid",
         "fetched_at",
         "status",
-        F.col("_v").isNull().alias("_bad_json"),
-        F.when(F.schema_of_variant(value) == F.lit("BIGINT"), F.expr("try_variant_get(_v, '$.response.player_count', 'bigint')")).alias("_pc"),
+        F.col("_json").isNull().alias("_bad_json"),
+        F.when(F.schema_of_variant(value) == F.lit("BIGINT"), F.expr("try_variant_get(_json, '$[0].response.player_count', 'bigint')")).alias("_pc"),
     )
     in_range = F.col("_pc").between(INT32_MIN, INT32_MAX)
     reason = F.coalesce(
@@ -115,14 +121,13 @@ def classify_details(responses: DataFrame) -> DataFrame:
     """
     _accept_repeated_keys(responses)
     rows = responses.where(F.col("endpoint") == F.lit(DETAILS_ENDPOINT))
-    valid = _is_json(F.col("body"))
-    top = F.when(valid, F.from_json("body", "map<string,variant>"))
-    entry = rows.select(
+    top = F.expr("try_variant_get(_json, '$[0]', 'map<string,variant>')")
+    entry = _parse(rows).select(
         "run_id",
         "appid",
         "fetched_at",
         "status",
-        valid.alias("_valid"),
+        F.col("_json").isNotNull().alias("_valid"),
         F.element_at(top, F.col("appid").cast("string")).alias("_e"),
     )
     fields = F.coalesce(F.expr("schema_of_variant(variant_get(_e, '$.data'))"), F.lit(""))
@@ -136,9 +141,15 @@ def classify_details(responses: DataFrame) -> DataFrame:
         F.when(~fields.startswith("OBJECT<") | (fields == "OBJECT<>"), F.lit("empty_details")),
     )
     # An integer beyond 64 bits is kept as the largest one, so it still counts as too large.
-    final = F.when(
-        F.expr(r"schema_of_variant(variant_get(_e, '$.data.price_overview.final')) RLIKE '^(BIGINT|DECIMAL\\([0-9]+,0\\))$'"),
-        F.expr(f"least(greatest(try_variant_get(_e, '$.data.price_overview.final', 'decimal(38,0)'), -{INT64_MAX}), {INT64_MAX})").cast("long"),
+    # Beyond 38 digits it is read as a floating-point number.
+    price = "$.data.price_overview.final"
+    kind = F.expr(f"schema_of_variant(variant_get(_e, '{price}'))")
+    whole = F.expr(f"try_variant_get(_e, '{price}', 'decimal(38,0)')")
+    huge = F.when(kind == "DOUBLE", F.expr(f"try_variant_get(_e, '{price}', 'double')"))
+    final = (
+        F.when(kind.rlike(r"^(BIGINT|DECIMAL\([0-9]+,0\))$"), F.least(F.greatest(whole, F.lit(-INT64_MAX)), F.lit(INT64_MAX)).cast("long"))
+        .when(huge >= 1e38, F.lit(INT64_MAX))
+        .when(huge <= -1e38, F.lit(-INT64_MAX))
     )
     genres = F.transform(
         F.expr("try_variant_get(_e, '$.data.genres', 'array<variant>')"),

@@ -143,10 +143,11 @@ def insert_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    counts_c, details_c, details, _ = _batch_parts(spark, root)
-    games = _games(spark, root)
-    added = inserts.winning_details(details, games).select("game_id", "run_id")
-    marked = inserts.accepted_counts(counts_c, games, added)
+    """The details are used twice, so they are decoded once and kept in the checkpoint folder."""
+    games, responses = _games(spark, root), _responses(spark, root)
+    details_c = tables.stage_table(decode.classify_details(responses), "details")
+    added = inserts.winning_details(decode.decoded_details(details_c), games).select("game_id", "run_id")
+    marked = inserts.accepted_counts(decode.classify_counts(responses), games, added)
     return rejects.ingest_rejects(marked, details_c)
 
 

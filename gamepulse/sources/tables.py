@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse import schemas
+from gamepulse import schemas, session
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -82,3 +82,13 @@ def copy_table(spark: SparkSession, source: str, warehouse: str, name: str) -> N
     schema = schemas.ALL_TABLES[name]
     df = spark.read.schema(schema).parquet(source).select(*schema.names)
     append_table(df, warehouse, name)
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Rows written to a fresh folder of the shared checkpoint folder and read back.
+
+    What is used several times is computed once, and a lost executor can't lose it.
+    """
+    path = session.scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,6 +29,17 @@ def details(spark, *bodies):
         ('{"response":{"player_count":5', "bad_json", None),
         ("[]", "no_count", None),
         ("", "bad_json", None),
+        (None, "bad_json", None),
+        (count_body(5) + "]", "bad_json", None),
+        (count_body(5) + "] x", "bad_json", None),
+        (count_body(5) + "][", "bad_json", None),
+        (count_body(5) + "}", "bad_json", None),
+        (count_body(5) + ',"w":1', "bad_json", None),
+        (f" {count_body(5)}\n", None, 5),
+        ("{'response':{'player_count':5}}", "bad_json", None),
+        ('{"response":{"player_count":NaN}}', "bad_json", None),
+        ('{"response":{"player_count":5.0}}', "no_count", None),
+        ('{"response":{"player_count":2147483648}}', "no_count", None),
     ],
 )
 def test_count_bodies(spark, body, reason, count):
@@ -52,6 +63,27 @@ def test_details_are_read_by_type(spark):
     assert rows[9].name == "new"
 
 
+@pytest.mark.parametrize("tail", ["] x", "][", "}", "x", ' {"7":1}'])
+def test_details_with_trailing_text_are_no_json(spark, tail):
+    (row,) = details(spark, details_body(7, name="A") + tail)
+    assert (row.reason, row.name) == ("bad_json", None)
+
+
+@pytest.mark.parametrize("body", ["{'7':{'success':true,'data':{'name':'A'}}}", '{"7":{"success":true,"data":{"score":Infinity}}}', "NaN"])
+def test_lenient_spellings_are_no_json(spark, body):
+    assert [r.reason for r in details(spark, body)] == ["bad_json"]
+
+
+def test_price_of_any_length_is_too_large(spark, scratch):
+    rows = []
+    for digits in (7, 18, 19, 20, 38, 39, 46, 400):
+        body = details_body(digits, name="A", price_overview={"final": 0}).replace('"final": 0', f'"final": {"9" * digits}')
+        rows.append(response(1, digits, "details", AT, body))
+    ingest.hourly_ingest(spark, responses_frame(spark, rows), scratch)
+    assert tables.read_table(spark, scratch, "game_information").count() == 0
+    assert [r.reason for r in tables.read_table(spark, scratch, "rejects").collect()] == ["price_overflow"] * len(rows)
+
+
 def test_too_large_price_is_never_stored_as_free(spark, scratch):
     rows = [
         response(1, 7, "details", AT, details_body(7, name="A", price_overview={"final": 10**20})),
