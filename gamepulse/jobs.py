@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamepulse import session
 from gamepulse.functions import calendar, decode, fields
-from gamepulse.operators import inserts, keys, quality, rejects
-from gamepulse.plans import approx, forecast, prices, reports, series
+from gamepulse.operators import inserts, keys, quality, refresh, rejects
+from gamepulse.plans import approx, forecast, prices, reports, series, similar
 from gamepulse.sources import tables, watchlist
 
 
@@ -192,6 +193,11 @@ def reconcile_playercount(spark: SparkSession, root: str) -> DataFrame:
     return quality.reconcile_playercount(keys.first_sample_per_hour(marked.where("kept")), _facts(spark, root))
 
 
+def refresh_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The refreshed tables go to a new folder beside the checkpoints."""
+    return refresh.refresh_catalogue(spark, _responses(spark, root), root, session.scratch_path(spark, "catalogue"))
+
+
 # --- prices over time ---------------------------------------------------------
 
 
@@ -362,6 +368,10 @@ def player_charts(spark: SparkSession, root: str) -> DataFrame:
     return series.player_charts(_facts(spark, root), _games(spark, root))
 
 
+def games_moving_together(spark: SparkSession, root: str) -> DataFrame:
+    return similar.games_moving_together(_facts(spark, root))
+
+
 # --- approximate and predictive ------------------------------------------------
 
 

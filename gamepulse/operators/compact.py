@@ -1,9 +1,9 @@
 """Merging the small files that hourly appends leave in the player-count table.
 
 The merged table is written to a new warehouse folder and compared with the old one,
-which stays as it is. A stop midway therefore loses and doubles nothing: the unfinished
-copy is ignored and the next run takes another folder. Once this job has returned,
-readers and the ingest can be pointed at the new folder.
+which stays as it is. The other stored tables are copied along. A stop midway therefore loses
+and doubles nothing: the unfinished copy is ignored and the next run takes another folder.
+Once this job has returned, readers and the ingest can be pointed at the new folder.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse import schemas
+from gamepulse.plans.ingest import PROGRESS_TABLE
 from gamepulse.sources import tables
 
 TABLE = "playercount"
@@ -36,7 +37,12 @@ def compact_playercount(spark: SparkSession, warehouse: str, target: str) -> Dat
     """
     if tables.table_exists(spark, target, TABLE):
         raise FileExistsError(tables.table_path(target, TABLE))
-    tables.copy_table(spark, tables.table_path(warehouse, TABLE), target, TABLE)
+    for name in schemas.STORED_TABLES:
+        if tables.table_exists(spark, warehouse, name):
+            tables.copy_table(spark, tables.table_path(warehouse, name), target, name)
+    if tables.table_exists(spark, warehouse, PROGRESS_TABLE):
+        progress = spark.read.parquet(tables.table_path(warehouse, PROGRESS_TABLE))
+        progress.write.parquet(tables.table_path(target, PROGRESS_TABLE))
     before, after = _by_date(spark, warehouse), _by_date(spark, target)
     old, new = before.drop("files"), after.drop("files")
     if not old.exceptAll(new).union(new.exceptAll(old)).isEmpty():

@@ -108,37 +108,61 @@ def _caller(endpoint: str, transport: Transport, run_id: int):
     return call
 
 
+def replayed_answers(ids: DataFrame, endpoint: str, landed: DataFrame, run_id: int, at: datetime | None) -> DataFrame:
+    """The latest landed answer of each id, as if it were given now; the call fails where there is none."""
+    rows = landed.where(F.col("endpoint") == endpoint).join(ids, "appid", "left_semi")
+    latest = rows.groupBy("appid").agg(F.max(F.struct("fetched_at", "run_id", "status", "body", "error")).alias("_l"))
+    missing = F.when(F.col("_l").isNull(), "NoAnswer").otherwise(F.col("_l.error"))
+    return ids.join(latest, "appid", "left").select(
+        F.lit(run_id).cast("long").alias("run_id"),
+        "appid",
+        F.lit(endpoint).alias("endpoint"),
+        F.lit(at or datetime.now(timezone.utc)).alias("fetched_at"),
+        "_l.status",
+        "_l.body",
+        missing.alias("error"),
+    )
+
+
 def fetch_responses(
     ids: DataFrame,
     endpoint: str,
-    transport: Transport,
+    transport: Transport | DataFrame,
     run_id: int,
     partitions: int,
+    polled_at: datetime | None = None,
 ) -> DataFrame:
     """Ask ``endpoint`` once for every ``appid`` of ``ids``; one responses row each.
 
     ``partitions`` is the number of calls that may be open at once. It sets the request
-    rate, so each caller chooses it by what the API allows.
+    rate, so each caller chooses it by what the API allows. A ``transport`` that is a frame
+    of landed responses answers by replaying them. ``polled_at`` sets the time of all answers.
     """
-    spread = ids.select(F.col("appid").cast("long").alias("appid")).repartition(partitions)
-    return spread.mapInPandas(_caller(endpoint, transport, run_id), schemas.RESPONSES)
+    ids = ids.select(F.col("appid").cast("long").alias("appid"))
+    if isinstance(transport, DataFrame):
+        return replayed_answers(ids, endpoint, transport, run_id, polled_at)
+    answers = ids.repartition(partitions).mapInPandas(_caller(endpoint, transport, run_id), schemas.RESPONSES)
+    return answers if polled_at is None else answers.withColumn("fetched_at", F.lit(polled_at))
 
 
-def fetch_player_counts(ids: DataFrame, transport: Transport, run_id: int, partitions: int) -> DataFrame:
+def fetch_player_counts(
+    ids: DataFrame, transport: Transport | DataFrame, run_id: int, partitions: int, polled_at: datetime | None = None
+) -> DataFrame:
     """The current-players answer for every watched id."""
-    return fetch_responses(ids, schemas.COUNT_ENDPOINT, transport, run_id, partitions)
+    return fetch_responses(ids, schemas.COUNT_ENDPOINT, transport, run_id, partitions, polled_at)
 
 
 def fetch_game_details(
     ids: DataFrame,
     games: DataFrame,
-    transport: Transport,
+    transport: Transport | DataFrame,
     run_id: int,
     partitions: int,
+    polled_at: datetime | None = None,
 ) -> DataFrame:
     """The store-details answer for every watched id not yet catalogued."""
     unknown = ids.select("appid").join(games.select(F.col("game_id").alias("appid")), "appid", "left_anti")
-    return fetch_responses(unknown, schemas.DETAILS_ENDPOINT, transport, run_id, partitions)
+    return fetch_responses(unknown, schemas.DETAILS_ENDPOINT, transport, run_id, partitions, polled_at)
 
 
 def land(answers: DataFrame, warehouse: str) -> DataFrame:
@@ -165,16 +189,17 @@ def poll_watchlist(
     spark: SparkSession,
     ids: DataFrame,
     warehouse: str,
-    transport: Transport,
+    transport: Transport | DataFrame,
     partitions: int,
     run_id: int | None = None,
+    polled_at: datetime | None = None,
 ) -> DataFrame:
     """One scheduled run: details for ids not yet stored, then counts for all
     ids, landed in the warehouse's responses table. Returns the run's rows."""
-    run_id = new_run_id() if run_id is None else run_id
+    run_id = new_run_id(polled_at) if run_id is None else run_id
     tables.create_tables(spark, warehouse)
     games = tables.read_table(spark, warehouse, "game_information")
-    details = fetch_game_details(ids, games, transport, run_id, partitions)
-    counts = fetch_player_counts(ids, transport, run_id, partitions)
+    details = fetch_game_details(ids, games, transport, run_id, partitions, polled_at)
+    counts = fetch_player_counts(ids, transport, run_id, partitions, polled_at)
     return land(details, warehouse).union(land(counts, warehouse))
 
