@@ -5,12 +5,11 @@ A character model then looks for other spellings, such as ``name [at] host.org``
 phone number without country code. It is trained on spans that the patterns found in
 a bounded sample of the corpus, partly rewritten into those spellings.
 
-Such data always holds a digit, an at sign or a spelled-out one, so the model reads
-the surroundings of these signs in every whole text. Its windows overlap; each is
-decoded on its own, and each character takes the tag from the window in which it
-lies most central, before spans are formed over the whole text. A model span is
-added when it has a plausible number of digits and touches nothing that a pattern
-has already judged.
+The model reads every text from start to end in overlapping windows. Each is decoded
+on its own, and each character takes the tag from the window in which it lies most
+central, before spans are formed over the whole text. A model span is added when it
+has a plausible number of digits, or for an address a host and a sign or word for
+"at", and touches nothing that a pattern has already judged.
 
 Null and empty texts have no spans. Rows are judged one by one. Without labelled
 spans the model is left out and the patterns stand alone.
@@ -20,6 +19,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -36,13 +36,20 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-SIGNS = re.compile(r"[0-9@]|[\[({] ?at ?[\])}]")
+SIGNS = re.compile(r"[0-9@]")
+ADDRESS = re.compile(r"\w\W*(?:@|\bat\b).*(?:\.|\bdot\b)\W*\w", re.IGNORECASE | re.DOTALL)
 NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
+# Characters of a window in training; texts are read in windows of up to four times that.
 WINDOW = 64
-CONTEXT = 20
+READ = 4 * WINDOW
+OVERLAP = 32
 TRAINING_WINDOWS = 3000
-WINDOWS_AT_ONCE = 2000
+WINDOWS_AT_ONCE = 1000
+# Of the texts without personal data, one in so many gives a training window away from any sign.
+PLAIN_TEXTS = 8
+# Respelled forms of each training window that holds personal data.
+RESPELLED = 4
 # Digits that a span found by the model may have.
 DIGITS = {"email": (0, 30), "ip": (4, 12), "card": (14, 19), "phone": (7, 15)}
 SPANS = "array<struct<kind:string,begin:int,until:int,by_rule:boolean>>"
@@ -100,19 +107,17 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return spans, judged
 
 
-def window_starts(text: str) -> list[int]:
-    """Starts of overlapping windows that cover the surroundings of every sign."""
-    starts: list[int] = []
-    for m in SIGNS.finditer(text):
-        while not starts or starts[-1] + WINDOW < m.end() + CONTEXT:
-            near = max(0, m.start() - CONTEXT)
-            starts.append(near if not starts or starts[-1] + WINDOW // 2 < near else starts[-1] + WINDOW // 2)
-    return starts
-
-
-def window_classes(classes: np.ndarray, starts: list[int]) -> np.ndarray:
-    padded = np.concatenate([classes, np.full(WINDOW, tagger.PADDING)])
-    return padded[np.array(starts, dtype=np.int64)[:, None] + np.arange(WINDOW)]
+def spelled_address(address: str, words: list[str], rng: random.Random) -> str:
+    """The address with "at" or "dot" spelled out, often under another name and host."""
+    name, host = address.rsplit("@", 1)
+    if rng.random() < 0.7:
+        name = rng.choice((".", "_", "-", ".")).join(rng.choices(words, k=rng.choice((1, 1, 2, 2, 3)))).lower()
+        host = f"{rng.choice(words)}.{rng.choice(('com', 'org', 'net', 'de', 'edu', 'fr', 'es', 'io'))}".lower()
+    at = rng.choice((" [at] ", "[at]", " (at) ", "(at)", " @ ", " at ", " at ", " at "))
+    dot = rng.choice((" dot ", "[dot]", " (dot) ", " dot ")) if at == " at " or rng.random() < 0.3 else "."
+    spelled = (name, at, host.replace(".", dot))
+    case = rng.random()
+    return "".join(spelled).upper() if case < 0.2 else name + "".join(spelled[1:]).replace("at", "AT") if case < 0.35 else "".join(spelled)
 
 
 def respell(window: str, spans: list[Span], rng: random.Random) -> tuple[str, list[Span]]:
@@ -123,7 +128,7 @@ def respell(window: str, spans: list[Span], rng: random.Random) -> tuple[str, li
             continue
         body = window[s.begin : s.until]
         if s.kind == "email":
-            body = body.replace("@", rng.choice((" [at] ", "[at]", " (at) ", "(at)", " @ ")))
+            body = spelled_address(body, re.findall("[A-Za-z]{2,12}", window) or ["a"], rng)
         elif s.kind == "phone":
             body = re.sub(r"^\+[0-9]+ ?", "", body)
             body = re.sub(r"[ ().-]+", rng.choice((" ", "-", ".")), body).strip(" .-") if rng.random() < 0.5 else body
@@ -144,10 +149,10 @@ def train_model(docs: DataFrame, text: str = "text", windows: int = TRAINING_WIN
             for body in batch.column(0):
                 body = body.as_py() or ""
                 signs = [m.start() for m in SIGNS.finditer(body)]
-                if signs:
-                    spans = pattern_spans(body)[0]
-                    near = [(s.begin + s.until) // 2 for s in spans] or signs[:: len(signs) // 3 + 1]
-                    found += [body[max(0, at - 48) : at + 48] for at in near]
+                near = [(s.begin + s.until) // 2 for s in pattern_spans(body)[0]] or signs[:: len(signs) // 3 + 1]
+                if body and zlib.crc32(body.encode()) % PLAIN_TEXTS == 0:
+                    near += [len(body) // 2, max(0, body.find(" at ", len(body) // 3))]
+                found += [body[max(0, at - 48) : at + 48] for at in near]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["window"])
 
     drawn = docs.select(text).mapInArrow(sample, "window string").distinct()
@@ -155,61 +160,74 @@ def train_model(docs: DataFrame, text: str = "text", windows: int = TRAINING_WIN
     rng, chars, tags = random.Random(1), [], []
     for body in texts:
         spans = pattern_spans(body)[0]
-        versions = [(body, spans)] + ([respell(body, spans, rng) for _ in range(2)] if spans else [])
+        versions = [(body, spans)] + ([respell(body, spans, rng) for _ in range(RESPELLED)] if spans else [])
         for version, marked in versions:
+            classes = np.full(len(version) + WINDOW, tagger.PADDING, dtype=np.uint8)
+            classes[: len(version)] = tagger.char_classes(version)
             line = np.zeros(len(version) + WINDOW, dtype=np.int64)
             for s in marked:
                 line[s.begin : s.until] = KINDS.index(s.kind) + 1
             start = rng.randrange(max(1, len(version) - WINDOW))
-            chars.append(window_classes(tagger.char_classes(version), [start])[0])
+            chars.append(classes[start : start + WINDOW])
             tags.append(line[start : start + WINDOW])
     if not any(t.any() for t in tags):
         return None
     return tagger.train(np.array(chars), np.array(tags), len(KINDS) + 1)
 
 
+def read_texts(texts: list[str], model: tagger.Parameters) -> tuple[np.ndarray, np.ndarray]:
+    """The tags of all texts in one line, a zero after each, and where each text begins."""
+    sizes = np.array([len(t) for t in texts])
+    begins = np.r_[0, np.cumsum(sizes + 1)]
+    classes = np.full(begins[-1], tagger.PADDING, dtype=np.uint8)
+    for text, at in zip(texts, begins):
+        classes[at : at + len(text)] = tagger.char_classes(text)
+    windows = np.maximum(1, -(-(sizes - OVERLAP) // (READ - OVERLAP)))
+    text_of = np.repeat(np.arange(len(texts)), windows)
+    nth = np.arange(len(text_of)) - np.repeat(np.cumsum(windows) - windows, windows)
+    starts = nth * (READ - OVERLAP)
+    left = sizes[text_of] - starts
+    widths = np.minimum(READ, -(-left // WINDOW) * WINDOW)
+    line = np.zeros(begins[-1], dtype=np.uint8)
+    for width in np.unique(widths[left > 0]):
+        chosen = np.flatnonzero((widths == width) & (left > 0))
+        for some in np.split(chosen, range(WINDOWS_AT_ONCE, len(chosen), WINDOWS_AT_ONCE)):
+            column = np.arange(width)
+            inside = column < left[some, None]
+            places = np.where(inside, (begins[text_of[some]] + starts[some])[:, None] + column, 0)
+            tags = tagger.decode(np.where(inside, classes[places], tagger.PADDING), model)
+            # Half of an overlap belongs to each of its two windows.
+            first = np.where(starts[some] > 0, OVERLAP // 2, 0)[:, None]
+            last = np.where(left[some] > READ, READ - OVERLAP // 2, READ)[:, None]
+            own = inside & (column >= first) & (column < last)
+            line[places[own]] = tags[own]
+    return line, begins
+
+
 def model_spans(texts: list[str], model: tagger.Parameters) -> list[list[Span]]:
     """Spans of each text by the model, from windows of all texts decoded together."""
-    starts = [window_starts(t) for t in texts]
-    places = [(k, s) for k, own in enumerate(starts) for s in own]
-    if not places:
-        return [[] for _ in texts]
-    windows = np.concatenate([window_classes(tagger.char_classes(t), s) for t, s in zip(texts, starts) if s])
-    tags = np.concatenate(
-        [tagger.decode(windows[k : k + WINDOWS_AT_ONCE], model) for k in range(0, len(windows), WINDOWS_AT_ONCE)]
-    )
-    merged = [np.zeros(len(t) + WINDOW, dtype=np.int64) if s else None for t, s in zip(texts, starts)]
-    before = None
-    for (k, start), own in zip(places, tags):
-        # Half of an overlap belongs to each of its two windows.
-        overlap = before[1] + WINDOW - start if before and before[0] == k else 0
-        skip = max(0, overlap) // 2
-        merged[k][start + skip : start + WINDOW] = own[skip:]
-        before = k, start
-    found = []
-    for text, line in zip(texts, merged):
-        own = []
-        if line is not None and line.any():
-            edges = np.flatnonzero(np.diff(line[: len(text)], prepend=0, append=0))
-            for a, b in zip(edges, edges[1:]):
-                if line[a] and a < len(text):
-                    kind = KINDS[line[a] - 1]
-                    body = text[a:b]
-                    a, b = a + len(body) - len(body.lstrip()), b - len(body) + len(body.rstrip())
-                    low, high = DIGITS[kind]
-                    if low <= len(digits_of(text[a:b])) <= high and (kind != "email" or "." in body and re.search("@|at", body)):
-                        own.append(Span(kind, int(a), int(b), False))
-        found.append(own)
+    line, begins = read_texts(texts, model)
+    found: list[list[Span]] = [[] for _ in texts]
+    edges = np.flatnonzero(np.diff(line, prepend=0, append=0))
+    for a, b in zip(edges.tolist(), edges[1:].tolist()):
+        if line[a]:
+            kind, k = KINDS[line[a] - 1], int(np.searchsorted(begins, a, side="right")) - 1
+            a, b = a - int(begins[k]), b - int(begins[k])
+            body = texts[k][a:b]
+            a, b = a + len(body) - len(body.lstrip()), b - len(body) + len(body.rstrip())
+            low, high = DIGITS[kind]
+            if low <= len(digits_of(body)) <= high and (kind != "email" or ADDRESS.search(body)):
+                found[k].append(Span(kind, a, b, False))
     return found
 
 
 def find_spans(texts: list[str | None], model: tagger.Parameters | None) -> list[list[Span]]:
     """All spans of each text, by begin and then by kind."""
     found: list[list[Span]] = [[] for _ in texts]
-    marked = [k for k, t in enumerate(texts) if t and SIGNS.search(t)]
-    extra = model_spans([texts[k] for k in marked], model) if model else [[] for _ in marked]
-    for k, more in zip(marked, extra):
-        spans, judged = pattern_spans(texts[k])
+    filled = [k for k, t in enumerate(texts) if t]
+    extra = model_spans([texts[k] for k in filled], model) if model and filled else [[] for _ in filled]
+    for k, more in zip(filled, extra):
+        spans, judged = pattern_spans(texts[k]) if SIGNS.search(texts[k]) else ([], [])
         judged = sorted(judged)
         begins, untils = [j[0] for j in judged], np.maximum.accumulate([j[1] for j in judged] or [0])
         for s in more:

@@ -13,7 +13,7 @@ import numpy as np
 
 Parameters = dict[str, np.ndarray]
 
-# Characters with a class of their own; then digits, lower, upper and other letters, the rest.
+# Characters with a class of their own, letters in both cases; then digits, lower, upper and other letters, the rest.
 MARKS = "@.-+()[]{} \n\t,:;/_\"'atdo"
 PADDING, DIGIT, LOWER, UPPER, LETTER, REST = range(len(MARKS) + 1, len(MARKS) + 7)
 N_CLASSES = REST + 1
@@ -21,10 +21,10 @@ N_CLASSES = REST + 1
 
 def char_classes(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
-    table = np.full(129, REST, dtype=np.int64)
+    table = np.full(129, REST, dtype=np.uint8)
     table[48:58], table[97:123], table[65:91], table[128] = DIGIT, LOWER, UPPER, LETTER
     for k, mark in enumerate(MARKS):
-        table[ord(mark)] = k
+        table[[ord(mark), ord(mark.upper())]] = k
     return table[np.minimum(codes, 128)]
 
 
@@ -115,7 +115,7 @@ def loss_and_gradient(chars: np.ndarray, tags: np.ndarray, p: Parameters) -> tup
 
 
 def train(
-    chars: np.ndarray, tags: np.ndarray, n_tags: int, hidden: int = 24, steps: int = 250, batch: int = 64,
+    chars: np.ndarray, tags: np.ndarray, n_tags: int, hidden: int = 12, steps: int = 700, batch: int = 64,
     rate: float = 0.02, seed: int = 1,
 ) -> Parameters:
     """Parameters fitted to labelled windows (``chars`` and ``tags``, windows by time)."""
@@ -135,17 +135,53 @@ def train(
     return p
 
 
+def read_both_ways(chars: np.ndarray, p: Parameters) -> np.ndarray:
+    """The hidden states of ``run_lstm`` in both directions, by time, without a trace.
+
+    Both directions advance in one step, and all four gates share one tanh: the weights of
+    the first three are halved, as a sigmoid is a tanh of half its argument.
+    """
+    size = p["ahead_state"].shape[0]
+    half = np.where(np.arange(4 * size) < 3 * size, 0.5, 1.0).astype(np.float32)
+    given, kept = (np.stack([p[f"ahead_{part}"], p[f"back_{part}"]]) * half for part in ("in", "state"))
+    n, steps = chars.shape
+    by_time = np.ascontiguousarray(chars.T)
+    states = np.empty((2, steps, n, size), dtype=np.float32)
+    h, c = np.zeros((2, 2, n, size), dtype=np.float32)
+    z = np.empty((2, n, 4 * size), dtype=np.float32)
+    for t in range(steps):
+        np.matmul(h, kept, out=z)
+        z[0] += given[0][by_time[t]]
+        z[1] += given[1][by_time[-t - 1]]
+        np.tanh(z, out=z)
+        gates = z[:, :, : 3 * size]
+        gates *= 0.5
+        gates += 0.5
+        c *= z[:, :, size : 2 * size]
+        c += z[:, :, :size] * z[:, :, 3 * size :]
+        np.tanh(c, out=h)
+        h *= z[:, :, 2 * size : 3 * size]
+        states[0, t], states[1, -t - 1] = h
+    return states
+
+
 def decode(chars: np.ndarray, p: Parameters) -> np.ndarray:
     """The most likely tags of each window (Viterbi)."""
-    scores = np.concatenate([run_lstm(chars, p, way) for way in ("ahead", "back")], axis=2) @ p["out"] + p["bias"]
-    n, steps, n_tags = scores.shape
-    best, came = scores[:, 0], np.empty((n, steps, n_tags), dtype=np.int64)
+    ahead, back = read_both_ways(chars, p)
+    size = ahead.shape[2]
+    scores = (ahead @ p["out"][:size] + back @ p["out"][size:] + p["bias"]).transpose(0, 2, 1)
+    steps, n_tags, n = scores.shape
+    best, came = scores[0], np.empty((steps, n_tags, n), dtype=np.int8)
     for t in range(1, steps):
-        paths = best[:, :, None] + p["moves"]
-        came[:, t] = paths.argmax(axis=1)
-        best = paths.max(axis=1) + scores[:, t]
-    tags = np.empty((n, steps), dtype=np.int64)
-    tags[:, -1] = best.argmax(axis=1)
+        # The best way into each tag, found by comparing one earlier tag after another.
+        top, source = best[0] + p["moves"][0][:, None], np.zeros((n_tags, n), dtype=np.int8)
+        for tag in range(1, n_tags):
+            path = best[tag] + p["moves"][tag][:, None]
+            source[path > top] = tag
+            np.maximum(top, path, out=top)
+        came[t], best = source, top + scores[t]
+    tags = np.empty((steps, n), dtype=np.int64)
+    tags[-1] = best.argmax(axis=0)
     for t in range(steps - 1, 0, -1):
-        tags[:, t - 1] = came[np.arange(n), t, tags[:, t]]
-    return tags
+        tags[t - 1] = came[t, tags[t], np.arange(n)]
+    return tags.T

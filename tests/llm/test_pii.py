@@ -56,12 +56,12 @@ def test_long_runs_take_linear_time():
         pii.find_spans([text], None)
 
 
-def test_windows_cover_every_sign():
-    text = "x" * 50 + "1" + "y" * 300 + "2" * 150 + "z" * 10 + "3"
-    starts = pii.window_starts(text)
-    covered = {c for s in starts for c in range(s, s + pii.WINDOW)}
-    for m in pii.SIGNS.finditer(text):
-        assert set(range(max(0, m.start() - pii.CONTEXT), min(len(text), m.end() + pii.CONTEXT))) <= covered
+def test_windows_read_every_character_once(monkeypatch):
+    texts = ["", "a", "b" * 63, "c" * 64, "d" * 257, "e" * 5000, "f" * 224, "g" * 225]
+    monkeypatch.setattr(pii.tagger, "decode", lambda chars, model: chars + 1)
+    line, begins = pii.read_texts(texts, {})
+    for text, at in zip(texts, begins):
+        assert (line[at : at + len(text)] == pii.tagger.char_classes(text) + 1).all() and line[at + len(text)] == 0
 
 
 def test_gradient_equals_finite_differences():
@@ -93,6 +93,14 @@ def test_decode_finds_the_best_path():
         assert value(got) == pytest.approx(max(map(value, itertools.product(range(3), repeat=5))), abs=1e-4)
 
 
+def test_both_directions_equal_the_traced_ones():
+    rng = np.random.default_rng(2)
+    p = tagger.new_parameters(3, 5, rng)
+    chars = rng.integers(0, tagger.N_CLASSES, (6, 9))
+    for way, states in zip(("ahead", "back"), tagger.read_both_ways(chars, p)):
+        assert np.allclose(states.transpose(1, 0, 2), tagger.run_lstm(chars, p, way), atol=1e-5)
+
+
 @pytest.fixture(scope="module")
 def model(spark, data_root):
     return pii.train_model(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
@@ -110,6 +118,19 @@ def test_model_adds_other_spellings_and_leaves_clean_text(model):
     assert found[2:] == [[], []]
 
 
+SPELLED = [
+    "maximilian.mustermann.schmidt [at] uni.de", "anna at host dot org", "anna (AT) host.org", "PETER.LEE AT HOST DOT COM",
+]
+
+
+@pytest.mark.parametrize("address", SPELLED)
+def test_spelled_addresses_are_found_whole(model, address):
+    around = "We will gladly answer all of your questions. "
+    text = f"{around * 9}Write to {address} today. {around * 9}"
+    (found,) = pii.find_spans([text], model)
+    assert [text[s.begin : s.until] for s in found] == [address]
+
+
 def test_redaction_and_query(spark, data_root, model):
     rows = spark.createDataFrame(
         [(1, "to a@b.org, 4111111111111111!", "x"), (2, None, "x"), (3, "", None)], "doc_id long, text string, spans string"
