@@ -8,6 +8,10 @@ one, two, three... languages, less half the logarithm of the number of words for
 each language beyond the first, selects the language set; the language with the
 largest share in it is the prediction.
 
+How likely the letters of a text are under its languages tells whether it is written in
+any of them at all. The least likely labelled texts set the limit, and short texts, whose
+mean varies more, are given the benefit of the doubt.
+
 The model is fitted on about ``TRAINING_DOCS`` documents of each language, chosen
 by a hash of their key; this bounds the fit, while every whole text is judged.
 
@@ -32,7 +36,11 @@ DOCS_AT_ONCE = 250
 SLOTS = 1 << 16
 ROUNDS = 8
 UNKNOWN = "und"
-RESULT = "struct<lang:string,score:double,langs:array<string>,shares:array<double>>"
+# One labelled text in so many is less likely than the limit.
+UNLIKELY = 1000
+# Deviations of a text's mean that chance explains, for one letter.
+CHANCE = 15.0
+RESULT = "struct<lang:string,score:double,langs:array<string>,shares:array<double>,likelihood:double>"
 
 # Blank for every byte that isn't part of a letter; A-Z are lowered.
 LETTERS = np.array(
@@ -52,6 +60,7 @@ def trigram_slots(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Model:
     langs: list[str]
     weights: np.ndarray  # log probability of each slot (rows) under each language
+    limit: float = -np.inf  # mean log probability of a letter that texts in these languages reach
 
 
 def fit(docs: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id", per_lang: int = TRAINING_DOCS) -> Model:
@@ -89,7 +98,10 @@ def fit(docs: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc
     counts = np.full((SLOTS, len(langs)), 0.5)
     for name, packed in chosen.mapInArrow(count, "name string, counts binary").toLocalIterator():
         counts[:, langs.index(name)] += np.frombuffer(packed, dtype=np.int64)
-    return Model(langs, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    model = Model(langs, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    likelihood = chosen.select(languages(F.col("text"), model, spark)["likelihood"].alias("l"))
+    limit = likelihood.agg(F.percentile_approx("l", 1 / UNLIKELY, 10 * UNLIKELY)).first()[0]
+    return Model(langs, model.weights, -np.inf if limit is None else limit)
 
 
 def mixture_shares(odds: np.ndarray, doc: np.ndarray, begins: np.ndarray, shares: np.ndarray, rounds: int = ROUNDS):
@@ -106,8 +118,9 @@ def mixture_shares(odds: np.ndarray, doc: np.ndarray, begins: np.ndarray, shares
     return shares
 
 
-def select_languages(logs: np.ndarray, doc: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Shares of the selected languages of each document; the others have share zero."""
+def select_languages(logs: np.ndarray, doc: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of the selected languages of each document (the others have share zero), and
+    the logarithm of the likelihood of its words under them."""
     top = logs.max(axis=1, keepdims=True)
     # A word can't speak against a language without bound: names and typing errors occur in all.
     odds = np.exp(np.maximum(logs - top, -12.0))
@@ -126,12 +139,12 @@ def select_languages(logs: np.ndarray, doc: np.ndarray, begins: np.ndarray) -> n
         better = value > best
         best = np.where(better, value, best)
         best_shares = np.where(better[:, None], shares, best_shares)
-    return best_shares
+    return best_shares, np.add.reduceat(np.log((odds * best_shares[doc]).sum(axis=1)) + top[:, 0], begins)
 
 
 def judge(texts: pa.Array, model: Model) -> pa.Array:
     """The language set and prediction of each text."""
-    rows = []
+    rows, letters_of = [], []
     for text in texts:
         body = text.as_py()
         if model.langs and body and any(map(str.isalpha, body)):
@@ -141,6 +154,7 @@ def judge(texts: pa.Array, model: Model) -> pa.Array:
             begins = np.r_[0, ends[:-1] + 1]
             sums = np.add.reduceat(model.weights[slots[: ends[-1] + 1]], begins, axis=0)
             rows.append(sums)
+            letters_of.append(int(ends[-1]) + 1)
         else:
             rows.append(None)
     known = [r for r in rows if r is not None]
@@ -148,13 +162,15 @@ def judge(texts: pa.Array, model: Model) -> pa.Array:
     if known:
         lengths = np.array([len(r) for r in known])
         begins = np.cumsum(lengths) - lengths
-        shares = iter(select_languages(np.concatenate(known), np.repeat(np.arange(len(known)), lengths), begins))
+        found, likelihood = select_languages(np.concatenate(known), np.repeat(np.arange(len(known)), lengths), begins)
+        n = np.array(letters_of)
+        shares = zip(found, likelihood / n + CHANCE / np.sqrt(n))
     out = []
     for r in rows:
         if r is None:
-            out.append({"lang": UNKNOWN, "score": 0.0, "langs": [], "shares": []})
+            out.append({"lang": UNKNOWN, "score": 0.0, "langs": [], "shares": [], "likelihood": None})
             continue
-        share = next(shares)
+        share, likelihood = next(shares)
         order = [k for k in np.argsort(-share, kind="stable") if share[k] > 0]
         out.append(
             {
@@ -162,9 +178,11 @@ def judge(texts: pa.Array, model: Model) -> pa.Array:
                 "score": min(1.0, float(share[order[0]])),
                 "langs": [model.langs[k] for k in order],
                 "shares": [float(share[k]) for k in order],
+                "likelihood": float(likelihood),
             }
         )
     fields = {"lang": pa.string(), "score": pa.float64(), "langs": pa.list_(pa.string()), "shares": pa.list_(pa.float64())}
+    fields["likelihood"] = pa.float64()
     return pa.array(out, pa.struct(list(fields.items())))
 
 
@@ -185,11 +203,11 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 5 == 0
 
 
-def keep_identified(docs: DataFrame, model: Model, text: str = "text", least_share: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` in which one known language wrote at least half of the words."""
+def keep_identified(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in known languages, be it one or several."""
     found = languages(docs[text], model, docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least_share)).select("row.*")
+    return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.likelihood") >= model.limit)).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

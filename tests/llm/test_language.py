@@ -54,6 +54,21 @@ def test_texts_without_letters(spark, docs, model):
     assert kept.columns == rows.columns and {r.doc_id for r in kept.collect()} <= {4}
 
 
+def test_mixtures_stay_and_unknown_languages_go(spark, docs):
+    long = docs.where("length(text) BETWEEN 1500 AND 4000")
+    words = {r.lang: r.text.split() for r in long.collect()}
+    model = language.fit(docs.where("lang <> 'es'"))
+    mixed = " ".join(words["en"][:80] + words["de"][:60] + words["fr"][:60])
+    rows = [(0, mixed), (1, " ".join(words["es"][:80])), (2, " ".join(words["en"][:4]))]
+    kept = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string"), model)
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
+    # Hardly any text in a known language is lost, and hardly any in an unknown one stays.
+    stayed = {r.lang: r["count"] for r in language.keep_identified(long, model).groupBy("lang").count().collect()}
+    given = {r.lang: r["count"] for r in long.groupBy("lang").count().collect()}
+    assert all(stayed[lang] >= 0.99 * given[lang] for lang in ("en", "de", "fr"))
+    assert stayed.get("es", 0) <= 0.02 * given["es"]
+
+
 def test_without_labels_or_rows(spark, docs):
     empty = language.fit(docs.limit(0))
     assert empty.langs == []
