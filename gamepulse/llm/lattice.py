@@ -43,6 +43,8 @@ SCALE = 0.45
 BLOCK = 1024
 # Of 64 random signs, vectors at a cosine of 0.9 differ in nine on average and in over 24 once in a million.
 SIGNS = 24
+# Vectors hashed together; each takes some 100 KB while its neighbouring cells are ranked.
+AT_ONCE = 256
 HASHED = "struct<cells:array<long>,signs:long>"
 
 
@@ -119,11 +121,11 @@ def hashed(vector: Column) -> Column:
                 at = np.flatnonzero(lengths == dims)
                 values = column.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False)
                 units = unit_rows(values.astype(float).reshape(len(at), dims))
-                good = np.isfinite(units).all(axis=1)
+                good = np.flatnonzero(np.isfinite(units).all(axis=1))
                 hasher = hashers.setdefault(dims, Hasher(dims))
-                cells, signs = hasher(units[good])
-                for k, own, sign in zip(at[good], cells, signs):
-                    out[k] = {"cells": own, "signs": int(sign)}
+                for some in np.split(good, range(AT_ONCE, len(good), AT_ONCE)):
+                    for k, own, sign in zip(at[some], *hasher(units[some])):
+                        out[k] = {"cells": own, "signs": int(sign)}
             return pa.array(out, pa.struct([("cells", pa.list_(pa.int64())), ("signs", pa.int64())]))
 
         return work
