@@ -209,7 +209,9 @@ def _slice(words: str, begin: Column, until: Column) -> Column:
 def _met(places: DataFrame) -> DataFrame:
     """Places whose hash several documents have, with its first place ``f`` and its number of places ``n``."""
     met = places.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("f"), F.max("doc").alias("last"), F.count("*").alias("n"))
-    return places.join(met.where("f.doc < last"), "hash").select("doc", "at", "f", "n")
+    # A staged table, and not an aggregate, lets adaptive execution split a common hash in the join.
+    met = staged(met.where("f.doc < last").select("hash", "f", "n"), "met-hashes")
+    return places.join(met, "hash").select("doc", "at", "f", "n")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", bands: int | None = None) -> DataFrame:
