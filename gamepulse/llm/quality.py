@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule measures one defect of a text between 0 and 1 and rejects the documents
-above a cutoff. Documents labelled good show how often a cutoff would reject good
-text. A cutoff is certified when an exact binomial test rules out, for its stratum,
-that the rate of false rejections exceeds ``max_loss``. The allowed loss is split
-over the rules, and the error probability over rules and strata (Bonferroni). Cutoffs
-of one rule are tested from loose to tight up to the first failure, which needs no
-further correction. Of the certified cutoffs the one that best parts good from bad
-documents is used. A stratum with too few labels gets no cutoff and loses nothing.
+Each rule measures one defect of a text between 0 and 1 and rejects the documents above
+a cutoff. The cutoffs of all rules are tightened together, along one sequence for each
+stratum: a value comes earlier the more it abounds among documents labelled bad compared
+with all documents. Documents labelled good don't shape the sequence, so they can judge it.
+A place in it is certified when an exact binomial test rules out that the rules together
+reject more than ``max_loss`` of good documents. Places are tested from loose to tight up
+to the first failure, which needs no correction; the error probability is split over the
+strata (Bonferroni). Of the certified places the one that best parts good from bad
+documents is used. A stratum with too few labels gets no cutoffs and loses nothing.
 
 Null and empty texts have no words, measure 0 and fail the fixed rules. Repeated
 rows are judged alike; repeated labels count as often as they stand. Null strata
@@ -89,8 +90,8 @@ def binomial_tail(n: int, most: int, rate: float) -> np.ndarray:
 def certified_cutoff(good: np.ndarray, bad: np.ndarray, max_loss: float, error: float) -> int | None:
     """The best cutoff among those that surely reject at most ``max_loss`` of good documents.
 
-    ``good`` and ``bad`` count labelled documents by step 0 to ``STEPS``; a cutoff
-    rejects the steps above it.
+    ``good`` and ``bad`` count labelled documents by level 0 to ``STEPS``; a cutoff
+    rejects the levels above it.
     """
     n, n_bad = int(good.sum()), max(1, int(bad.sum()))
     lost = n - np.cumsum(good)
@@ -110,24 +111,46 @@ def _step(rule: str) -> Column:
     return F.least(F.ceil(STEPS * F.col(part) / F.greatest(F.col(whole), F.lit(1))), F.lit(STEPS)).cast("int")
 
 
+def suspicion(bad: np.ndarray, every: np.ndarray) -> np.ndarray:
+    """The level, 0 to ``STEPS``, of each step of a rule: how much bad documents abound from there on.
+
+    A level never falls with the step, so a text that measures worse is never less suspicious.
+    """
+    among_bad, among_all = (np.cumsum(n[::-1])[::-1] / max(1, n.sum()) for n in (bad, every))
+    share = among_bad / np.maximum(among_bad + among_all, 1e-300)
+    return np.floor(STEPS * np.maximum.accumulate(share)).astype(int)
+
+
 def certify(judged: DataFrame, max_loss: float = 0.02, error: float = 0.05) -> DataFrame:
     """A row for each stratum with the cutoff of each rule, null where none is certified.
 
-    ``judged`` has ``stratum``, the text counts and ``good``, true or false by label.
-    Only counts by stratum, rule and step reach the Spark driver.
+    ``judged`` has ``stratum``, the text counts and ``good``, true or false by label and
+    null without one. Only counts by stratum, rule and step reach the Spark driver.
     """
     spark = judged.sparkSession
-    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in RULES])).alias("s")
-    seen = judged.select("stratum", "good", steps).groupBy("stratum", "s.rule", "s.step")
-    tables: dict[str, dict[str, np.ndarray]] = {}
-    for row in seen.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).collect():
-        by_rule = tables.setdefault(row.stratum, {r: np.zeros((2, STEPS + 1), dtype=np.int64) for r in RULES})
-        by_rule[row.rule][:, row.step] = row.good, row.bad
-    tests = len(RULES) * max(1, len(tables))
-    cutoffs = [
-        (stratum, *(certified_cutoff(*by_rule[r], max_loss / len(RULES), error / tests) for r in RULES))
-        for stratum, by_rule in tables.items()
-    ]
+    rows = staged(judged.select("stratum", "good", *[_step(r).alias(r) for r in RULES]), "rule-steps")
+    number = [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"), F.count("*").alias("every")]
+    levels: dict[str, dict[str, np.ndarray]] = {}
+    for rule in RULES:
+        for row in rows.groupBy("stratum", F.col(rule).alias("step")).agg(*number).collect():
+            counts = levels.setdefault(row.stratum, {r: np.zeros((2, STEPS + 1), dtype=np.int64) for r in RULES})
+            counts[rule][:, row.step] = row.bad, row.every
+    levels = {stratum: {r: suspicion(*counts[r]) for r in RULES} for stratum, counts in levels.items()}
+    table = spark.createDataFrame(
+        [(stratum, *(own[r].tolist() for r in RULES)) for stratum, own in levels.items()],
+        f"stratum string, {', '.join(f'{r}_levels array<int>' for r in RULES)}",
+    )
+    level = F.greatest(*[F.col(f"{r}_levels")[F.col(r)] for r in RULES])
+    found = {stratum: np.zeros((2, STEPS + 1), dtype=np.int64) for stratum in levels}
+    labelled = rows.where("good IS NOT NULL").join(F.broadcast(table), "stratum")
+    for row in labelled.groupBy("stratum", level.alias("level")).agg(*number).collect():
+        found[row.stratum][:, row.level] = row.good, row.bad
+    cutoffs = []
+    for stratum, (good, bad) in found.items():
+        top = certified_cutoff(good, bad, max_loss, error / len(found))
+        # A rule keeps the steps whose level isn't above the certified one.
+        keeps = [None if top is None else int(np.searchsorted(levels[stratum][r], top, side="right")) - 1 for r in RULES]
+        cutoffs.append((stratum, *keeps))
     return spark.createDataFrame(cutoffs, f"stratum string, {', '.join(f'{r} int' for r in RULES)}")
 
 
@@ -149,7 +172,7 @@ def apply_rules(
     marks = labels.where(labels["quality"].isNotNull()).select(
         labels[key].alias("key"), (labels["quality"] == 1).alias("good")
     )
-    cutoffs = certify(rows.where(~F.col("base_failed")).join(marks, "key"), max_loss, error)
+    cutoffs = certify(rows.where(~F.col("base_failed")).join(marks, "key", "left"), max_loss, error)
     rejected = F.lit(False)
     for rule in RULES:
         rejected = rejected | F.coalesce(_step(rule) > F.col(rule), F.lit(False))

@@ -8,7 +8,8 @@ groups are cut there. Only the bucket totals, a fixed number of integers, reach
 the Spark driver.
 
 A group larger than a fair share (a text that a third of all rows repeat) fixes
-the capacity, as it can't be divided. Null texts have size one and lie with the
+the capacity, as it can't be divided. It gets a shard of its own, and the groups before
+and after it are cut anew for the shards left. Null texts have size one and lie with the
 empty texts. An empty table gives an empty result; there may be fewer groups than
 shards, and the shards left over then stay empty.
 """
@@ -48,6 +49,30 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
     return greedy_cuts(ends, shards, low)
 
 
+def even_cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """Cuts with the least largest total that also spread the rest around an oversized group."""
+    cuts = minimax_cuts(sizes, shards)
+    big = int(sizes.argmax()) if len(sizes) else 0
+    if shards < 2 or not len(sizes) or sizes[big] * shards <= sizes.sum():
+        return cuts
+    largest = lambda part, own: int(np.diff(np.r_[0, np.cumsum(part)][own]).max(initial=0))
+    sides = sizes[:big], sizes[big + 1 :]
+    best = None
+    for before in range(shards):
+        counts = before, shards - 1 - before
+        if all(n or not part.sum() for part, n in zip(sides, counts)):
+            top = max(largest(part, minimax_cuts(part, n)) for part, n in zip(sides, counts) if n)
+            if best is None or top < best[0]:
+                best = top, counts
+    # With too few shards to set the group apart, its neighbours stay with it.
+    if best is None or best[0] > sizes[big]:
+        return cuts
+    # Without a shard of their own, the groups on a side are empty and go with the large one.
+    left = even_cuts(sides[0], best[1][0]) if best[1][0] else np.array([0])
+    right = even_cuts(sides[1], best[1][1]) if best[1][1] else np.array([len(sides[1])])
+    return np.concatenate([left, big + 1 + right])
+
+
 def assign_shards(
     docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS
 ) -> DataFrame:
@@ -71,7 +96,7 @@ def assign_shards(
     totals = np.zeros(buckets, dtype=np.int64)
     for bucket, size in rows.groupBy("bucket").agg(F.sum("size")).toPandas().itertuples(index=False):
         totals[bucket] = size
-    cuts = minimax_cuts(totals, shards)
+    cuts = even_cuts(totals, shards)
     shard_of = np.searchsorted(cuts[1:-1], np.arange(buckets), side="right")
     places = spark.createDataFrame([(i, int(s)) for i, s in enumerate(shard_of)], "bucket int, shard int")
     placed = staged(

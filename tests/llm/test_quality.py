@@ -60,6 +60,32 @@ def test_too_few_labels_certify_nothing():
     assert quality.certified_cutoff(few, np.roll(few, 200), 0.02, 0.01) is None
 
 
+def test_joint_cutoffs_keep_their_promise(spark):
+    """With few labels in each of many strata, bad text goes and the allowed loss is rarely exceeded."""
+    rng = np.random.default_rng(7)
+    rows, strata = [], 40
+    for s in range(strata):
+        for k in range(1300):
+            good = rng.random() < 0.85
+            symbols = int(rng.integers(0, 4) if good else rng.integers(0, 40))
+            repeats = int(rng.integers(0, 60) if good else rng.integers(30, 100))
+            rows.append((str(s), good if k < 700 else None, good, symbols, 200, 0, 10, repeats, 200))
+    fields = "stratum string, good boolean, truth boolean, n_symbols long, word_chars long, n_dup_lines long, n_lines long, n_repeat_words long, n_words long"
+    frame = spark.createDataFrame(rows, fields)
+    found = {r.stratum: r for r in quality.certify(frame, max_loss=0.02, error=0.05).collect()}
+    caught, broken = 0, 0
+    for s in range(strata):
+        cut = found[str(s)]
+        gone = lambda r: any(
+            c is not None and math.ceil(quality.STEPS * part / whole) > c
+            for c, part, whole in ((cut.symbols, r[3], r[4]), (cut.repeated_words, r[7], r[8]))
+        )
+        own = [r for r in rows if r[0] == str(s)]
+        caught += np.mean([gone(r) for r in own if not r[2]]) > 0.5
+        broken += np.mean([gone(r) for r in own if r[2]]) > 0.035
+    assert caught >= 0.9 * strata and broken <= 2
+
+
 def test_verdicts(spark):
     word = itertools.count()
     clean = lambda: " ".join(f"w{next(word)}" for _ in range(60))

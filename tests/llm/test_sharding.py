@@ -26,6 +26,22 @@ def test_cuts_have_the_least_largest_total():
         assert max(totals) == brute_force_capacity(sizes.tolist(), shards)
 
 
+def test_an_oversized_group_leaves_no_shard_empty():
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        sizes = rng.integers(0, 20, rng.integers(1, 12))
+        sizes[rng.integers(0, len(sizes))] += rng.integers(0, 300)
+        shards = int(rng.integers(1, 7))
+        cuts, least = sharding.even_cuts(sizes, shards), sharding.minimax_cuts(sizes, shards)
+        total = lambda cuts: max(int(sizes[a:b].sum()) for a, b in itertools.pairwise(cuts))
+        assert len(cuts) == shards + 1 and cuts[0] == 0 and cuts[-1] == len(sizes) and (np.diff(cuts) >= 0).all()
+        assert total(cuts) == total(least)
+    sizes = np.ones(1000, dtype=int)
+    sizes[400] = 1800
+    rest = [int(sizes[a:b].sum()) for a, b in itertools.pairwise(sharding.even_cuts(sizes, 8))]
+    assert sorted(rest)[-1] == 1800 and min(rest) > 125
+
+
 def test_shards_hold_every_row_once(spark):
     texts = [None, "", "é", *["copied text"] * 40, *(f"text number {i} " * (i % 7 + 1) for i in range(200))]
     rows = spark.createDataFrame(
