@@ -6,9 +6,9 @@ over five-word shingles takes the smallest hash of each paragraph under a few ha
 functions. Neighbouring paragraphs mostly share it, so a text needs only a few rows
 for each function. The number of functions, each a band of its own, follows from the
 wanted recall. Paragraphs that collide in a band are joined to the first of them and
-verified: a paragraph counts as repeated when its Jaccard similarity with the other
-text at that place reaches ``SIMILARITY``. Documents that share a repeated paragraph
-form a component; the first occurrence of a passage stays and the later ones go.
+verified: a paragraph counts as repeated when its Jaccard similarity with a paragraph
+of the other text at that place reaches ``SIMILARITY``. Documents that share a repeated
+paragraph form a component; the first occurrence of a passage stays and the later ones go.
 
 The first text with a hash may hold no more than a common line, while later ones share
 a whole passage around it. So places whose hash three or more have are joined again by
@@ -43,9 +43,11 @@ SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 # Paragraphs that share the longest run are similar; beside one changed word there is room for the shortest.
 RUN_WORDS = (20, 32, 45)
 RUN_STEP = 5
+NOWHERE = 1 << 40
+PARAGRAPHS_AT_ONCE = 1 << 13
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PLACES_SQL = "array<struct<hash:long,at:int>>"
-SIGNED = f"struct<n_words:int,words:binary,anchors:{PLACES_SQL}>"
+CODED = "struct<n_words:int,words:binary>"
 PLACE = pa.struct([("hash", pa.int64()), ("at", pa.int32())])
 
 
@@ -95,22 +97,34 @@ def anchors(shingles: np.ndarray, bands: int) -> list[tuple[int, int]]:
     return found
 
 
-def signatures(text: Column, bands: int) -> Column:
-    """Number of words, word codes and band anchors of a text column, as ``SIGNED``.
+def coded(text: Column) -> Column:
+    """Number of words and word codes of a text column, as ``CODED``.
 
-    The codes kept for the verification have 16 bits, so a shingle has 80.
+    The codes have 16 bits, so a shingle has 80.
     """
-    kind = pa.struct([("n_words", pa.int32()), ("words", pa.binary()), ("anchors", pa.list_(PLACE))])
+    kind = pa.struct([("n_words", pa.int32()), ("words", pa.binary())])
 
-    def sign(text: str | None) -> dict:
+    def code(text: str | None) -> dict:
         codes = word_codes(text)
-        found = [{"hash": h, "at": a} for h, a in anchors(shingle_hashes(codes), bands)]
-        return {"n_words": len(codes), "words": codes.astype("<u2").tobytes(), "anchors": found}
+        return {"n_words": len(codes), "words": codes.astype("<u2").tobytes()}
 
     def start():
-        return lambda texts: pa.array([sign(t.as_py()) for t in texts], kind)
+        return lambda texts: pa.array([code(t.as_py()) for t in texts], kind)
 
-    return batch_udf(start, SIGNED)(text)
+    return batch_udf(start, CODED)(text)
+
+
+def _anchors(bands: int) -> Column:
+    """The band anchors of a text's ``words``."""
+
+    def sign(words: bytes) -> list[dict]:
+        shingles = shingle_hashes(np.frombuffer(words, "<u2"))
+        return [{"hash": h, "at": a} for h, a in anchors(shingles, bands)]
+
+    def start():
+        return lambda texts: pa.array([sign(t.as_py()) for t in texts], pa.list_(PLACE))
+
+    return batch_udf(start, PLACES_SQL)(F.col("words"))
 
 
 def run_hashes(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,20 +158,54 @@ def _runs() -> Column:
     return batch_udf(start, PLACES_SQL)(F.struct("words", "at"))
 
 
-def similar_paragraphs(shingles: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
-    """Starts of the paragraphs whose similarity reaches the limit, a recurring shingle counted each time."""
-    shared = np.cumsum(np.r_[0, np.isin(shingles, others)])
-    shared = shared[SHINGLES:] - shared[:-SHINGLES]
-    return np.flatnonzero(shared / (2 * SHINGLES - shared) >= similarity)
+def shared_shingles(similarity: float) -> int:
+    """How many shingles two paragraphs of this Jaccard similarity share at least."""
+    return math.ceil(2 * SHINGLES * similarity / (1 + similarity))
+
 
+def places_in(others: np.ndarray, shingles: np.ndarray, ahead: int) -> np.ndarray:
+    """The place of each shingle in ``others``, or ``NOWHERE``.
 
-def repeated_runs(own: np.ndarray, other: np.ndarray, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
-    """Word ranges of ``own`` in paragraphs that ``other`` repeats, given their word codes."""
+    Of several places it is the one nearest to the shingle's own place moved by ``ahead``.
+    """
+    size = len(others)
+    values, ranks = np.unique(others, return_inverse=True)
+    rank = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+    keys = np.sort(ranks * size + np.arange(size))
+    wanted = rank * size + np.clip(np.arange(len(shingles)) + ahead, 0, size - 1)
+    after = np.minimum(np.searchsorted(keys, wanted), size - 1)
+    before, after = keys[np.maximum(after - 1, 0)], keys[after]
+    earlier = (before // size == rank) & ((after // size != rank) | (wanted - before < after - wanted))
+    return np.where(values[rank] == shingles, np.where(earlier, before, after) % size, NOWHERE)
+
+
+def similar_paragraphs(shingles: np.ndarray, others: np.ndarray, similarity: float, ahead: int = 0) -> np.ndarray:
+    """Starts of the paragraphs that a single paragraph of the other text is similar to.
+
+    A recurring shingle counts each time.
+    """
+    enough = shared_shingles(similarity)
+    places = places_in(others, shingles, ahead)
+    shared = np.cumsum(np.r_[0, places != NOWHERE])
+    starts = np.flatnonzero(shared[SHINGLES:] - shared[:-SHINGLES] >= enough)
+    found = [starts[:0]]
+    for some in np.split(starts, range(PARAGRAPHS_AT_ONCE, len(starts), PARAGRAPHS_AT_ONCE)):
+        inside = np.sort(sliding_window_view(places, SHINGLES)[some], axis=1)
+        # Enough shared shingles must lie within the length of one paragraph there.
+        spans = inside[:, enough - 1 :] - inside[:, : SHINGLES - enough + 1]
+        found.append(some[spans.min(axis=1) < SHINGLES])
+    return np.concatenate(found)
+
+
+def repeated_runs(own: np.ndarray, other: np.ndarray, ahead: int = 0, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Word ranges of ``own`` in paragraphs that ``other`` repeats ``ahead`` words later, given their word codes."""
     mine, theirs = shingle_hashes(own), shingle_hashes(other)
+    if min(len(mine), len(theirs)) < SHINGLES or np.isin(mine, theirs).sum() < shared_shingles(similarity):
+        return []
     # One short run of a word in the other text must not answer for many in this one.
-    if min(len(mine), len(theirs)) < SHINGLES or not len(similar_paragraphs(theirs, mine, similarity)):
+    if not len(similar_paragraphs(theirs, mine, similarity, -ahead)):
         return []
-    return joined_ranges([(int(s), int(s) + PARAGRAPH_WORDS) for s in similar_paragraphs(mine, theirs, similarity)])
+    return joined_ranges([(int(s), int(s) + PARAGRAPH_WORDS) for s in similar_paragraphs(mine, theirs, similarity, ahead)])
 
 
 def joined_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -180,19 +228,19 @@ def _as_ranges(rows: list[list[tuple[int, int]]]) -> pa.Array:
 
 
 def _verified() -> Column:
-    """Repeated ranges of column ``own`` against ``other``, moved to begin at ``own_from``."""
+    """Repeated ranges of column ``own`` against ``other``, which lies ``ahead``, moved to begin at ``own_from``."""
 
     def start():
         def work(pairs: pa.Array) -> pa.Array:
             rows = []
-            for own, other, first in zip(*(pairs.field(k).to_pylist() for k in range(3))):
-                runs = repeated_runs(np.frombuffer(own, "<u2"), np.frombuffer(other, "<u2"))
+            for own, other, first, ahead in zip(*(pairs.field(k).to_pylist() for k in range(4))):
+                runs = repeated_runs(np.frombuffer(own, "<u2"), np.frombuffer(other, "<u2"), ahead)
                 rows.append([(first + a, first + b) for a, b in runs])
             return _as_ranges(rows)
 
         return work
 
-    return batch_udf(start, RANGES_SQL)(F.struct("own", "other", "own_from"))
+    return batch_udf(start, RANGES_SQL)(F.struct("own", "other", "own_from", "ahead"))
 
 
 def _merged(ranges: str) -> Column:
@@ -222,9 +270,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     bands = bands or tuned_bands()
     rows = staged(
-        docs.select(docs[key].alias("doc"), F.md5(docs[text].cast("binary")).alias("digest"), signatures(docs[text], bands).alias("s"))
-        .select("doc", "digest", "s.*"),
-        "signatures",
+        docs.select(docs[key].alias("doc"), F.md5(docs[text].cast("binary")).alias("digest"), coded(docs[text]).alias("c"))
+        .select("doc", "digest", "c.*"),
+        "coded-texts",
     )
     long = rows.where((F.col("n_words") >= PARAGRAPH_WORDS) & F.col("doc").isNotNull())
     first = staged(long.groupBy("digest").agg(F.min("doc").alias("first")), "first-copies")
@@ -232,7 +280,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     copies = staged(copies.select("doc", "first", "n_words"), "copies")
     texts = long.join(copies.select("doc").distinct(), "doc", "left_anti")
 
-    places = staged(texts.select("doc", F.explode("anchors").alias("a")).select("a.hash", "doc", "a.at"), "anchors")
+    places = staged(texts.select("doc", F.explode(_anchors(bands)).alias("a")).select("a.hash", "doc", "a.at"), "anchors")
     met = staged(_met(places), "met")
     words = texts.select("doc", "words")
     crowded = met.where("n > 2").groupBy("doc").agg(F.collect_set("at").alias("at"))
@@ -246,11 +294,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     regions = regions.select(
         "doc",
         "first",
+        "shift",
         F.greatest(F.col("low") - margin, F.lit(0)).alias("own_from"),
         (F.col("high") + margin).alias("own_until"),
         F.greatest(F.col("low") - F.col("shift") - margin, F.lit(0)).alias("other_from"),
         (F.col("high") - F.col("shift") + margin).alias("other_until"),
-    )
+    ).withColumn("ahead", F.expr("own_from - shift - other_from"))
     pairs = regions.join(words, "doc").withColumn("own", _slice("words", F.col("own_from"), F.col("own_until"))).drop("words")
     pairs = pairs.join(words.withColumnRenamed("doc", "first"), "first").withColumn(
         "other", _slice("words", F.col("other_from"), F.col("other_until"))
