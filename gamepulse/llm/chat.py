@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HEADER, END = "### ", "\n</turn>\n"
-TO_ESCAPE = re.compile(r"(?=\\*(?:### |</turn>))(?<!\\)")
+TO_ESCAPE = re.compile(r"(?<!\\)(?=\\*(?:### |</turn>))")
 ESCAPED = re.compile(r"(?<!\\)\\(?=\\*(?:### |</turn>))")
 TURN = re.compile(r"### (\S*)\n(.*?)\n</turn>\n", re.DOTALL)
 LOSS_ROLE = "assistant"

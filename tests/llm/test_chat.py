@@ -19,6 +19,11 @@ def test_escaping_is_reversible(text):
     assert chat.read_turns(formatted) == [("user", text)] * 2
 
 
+def test_long_runs_of_backslashes_are_escaped_in_linear_time():
+    text = "\\" * 1_000_000 + "### x"
+    assert chat.unescape(chat.escape(text)) == text and len(chat.escape(text)) == len(text) + 1
+
+
 @pytest.mark.parametrize("part_turns", [20_000, 3])
 def test_conversations_read_back(spark, part_turns):
     rows = [(5, k, ("user", "assistant")[k % 2], t, "p") for k, t in enumerate(TRICKY)]
