@@ -22,6 +22,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,6 +152,12 @@ def scan(texts: pa.Array, indexes: list[ItemIndex], window: int) -> pa.Array:
     )
 
 
+def read_block(block: Broadcast) -> list[tuple[str | None, str | None]]:
+    """The items of a block. Its ``value`` would stay in the worker, and so in time would all blocks."""
+    path = getattr(block, "_path", None)
+    return block.load_from_path(path) if path else block.value
+
+
 def benchmark_matches(
     text: Column, benchmark: DataFrame, item: str = "item_id", item_text: str = "text",
     window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES,
@@ -171,9 +178,9 @@ def benchmark_matches(
 
     def start():
         if len(blocks) == 1:
-            only = ItemIndex(blocks[0].value, window)
+            only = ItemIndex(read_block(blocks[0]), window)
             return lambda texts: scan(texts, [only], window)
-        return lambda texts: scan(texts, (ItemIndex(b.value, window) for b in blocks), window)
+        return lambda texts: scan(texts, (ItemIndex(read_block(b), window) for b in blocks), window)
 
     return batch_udf(start, RESULT)(text)
 
