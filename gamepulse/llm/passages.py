@@ -300,10 +300,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.greatest(F.col("low") - F.col("shift") - margin, F.lit(0)).alias("other_from"),
         (F.col("high") - F.col("shift") + margin).alias("other_until"),
     ).withColumn("ahead", F.expr("own_from - shift - other_from"))
-    pairs = regions.join(words, "doc").withColumn("own", _slice("words", F.col("own_from"), F.col("own_until"))).drop("words")
-    pairs = pairs.join(words.withColumnRenamed("doc", "first"), "first").withColumn(
-        "other", _slice("words", F.col("other_from"), F.col("other_until"))
-    )
+    # Both joins name the words alike, so that Spark shuffles them once.
+    own = _slice("words", F.col("own_from"), F.col("own_until")).alias("own")
+    pairs = regions.alias("r").join(words.alias("w"), F.expr("r.doc = w.doc")).select("r.*", own)
+    other = _slice("words", F.col("other_from"), F.col("other_until")).alias("other")
+    pairs = pairs.alias("r").join(words.alias("w"), F.expr("r.first = w.doc")).select("r.*", other)
     found = staged(pairs.select("doc", "first", _verified().alias("ranges")).where(F.size("ranges") > 0), "repeats")
 
     groups = components(found.select(F.col("doc").alias("a"), F.col("first").alias("b")).union(copies.select("doc", "first")))
