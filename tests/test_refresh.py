@@ -93,6 +93,12 @@ def test_partners_equal_those_of_all_pairs(spark):
     assert similar.games_moving_together(facts.limit(0)).count() == 0
 
 
+def test_vectors_are_not_sent_more_often_as_games_are_added():
+    assert similar.block_count(100_000, 24 * 8) == similar.block_count(20_000, 24 * 8) == similar.BLOCKS
+    # A block of long series still fits a task.
+    assert 100_000 / similar.block_count(100_000, 24 * 365) * 24 * 365 * 8 <= similar.BLOCK_BYTES
+
+
 def test_surges_do_not_depend_on_the_landing_order(spark, scratch):
     rng = random.Random(2)
     start = dt.datetime(2024, 12, 16)
