@@ -122,6 +122,15 @@ def test_surges_do_not_depend_on_the_landing_order(spark, scratch):
     assert want and {tuple(r) for r in surge.read_alerts(spark, scratch).collect()} == want
 
 
+def test_surges_are_judged_without_repeating_samples(spark):
+    fresh = spark.createDataFrame([(1, 30, ts("2024-12-16 00:00:00"), 1, 9, 0)], surge.SAMPLES)
+    stored = spark.createDataFrame([(1, h, ts("2024-12-16 00:00:00"), 1, 2, 0) for h in (29, 40, 54, 55)], surge.SAMPLES)
+    judged = surge.judged_hours(fresh, stored, spark.createDataFrame([], surge.ALERTS))
+    assert sorted((r.h, r.surge) for r in judged.collect()) == [(30, True), (40, False), (54, False)]
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+
+
 def test_refreshed_reports_equal_new_ones(spark, scratch):
     warehouse(spark, scratch, [*SAMPLES, (60, 4, dt.date(2024, 12, 17), 11)])  # game 60 isn't in the catalogue yet
     folder = session.scratch_path(spark, "reports")
