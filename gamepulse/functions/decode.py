@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.schemas import COUNT_ENDPOINT, DETAILS_ENDPOINT
 from gamepulse.functions.fields import MAX_PRICE_CENTS
+from gamepulse.operators.keys import one_per_key
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -207,13 +208,13 @@ def decoded_counts(classified: DataFrame) -> DataFrame:
 def decode_player_count(responses: DataFrame) -> DataFrame:
     """The current player count of each successful count answer, one row per
     landed call (re-delivered copies count once)."""
-    return decoded_counts(classify_counts(responses)).dropDuplicates(["run_id", "appid"])
+    return one_per_key(decoded_counts(classify_counts(responses)), ["run_id", "appid"])
 
 
 def decode_game_details(responses: DataFrame) -> DataFrame:
     """The catalogue fields of each successful details answer, looked up under
     the row's own app id, one row per landed call."""
-    return decoded_details(classify_details(responses)).dropDuplicates(["run_id", "appid"])
+    return one_per_key(decoded_details(classify_details(responses)), ["run_id", "appid"])
 
 
 def drop_empty_payloads(responses: DataFrame) -> DataFrame:

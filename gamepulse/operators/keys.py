@@ -16,7 +16,7 @@ unreduced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.calendar import bucket_date, bucket_hour
@@ -27,10 +27,20 @@ RESPONSE_KEY = ["run_id", "appid", "endpoint"]
 RUN_SLICES = 8
 
 
+def one_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Any one row of each key, where few rows are copies.
+
+    Rows are brought together by key before copies are looked for. Looking for them in
+    each part of the input first would drop hardly any, yet hold all its keys in memory.
+    """
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return rows.repartition(*key).withColumn("_copy", number).where("_copy = 1").drop("_copy")
+
+
 def dedupe_responses(responses: DataFrame) -> DataFrame:
     """One row per (run_id, appid, endpoint): re-delivered copies are identical,
     so any one survives."""
-    return responses.dropDuplicates(RESPONSE_KEY)
+    return one_per_key(responses, RESPONSE_KEY)
 
 
 def first_sample_per_hour(

@@ -187,6 +187,12 @@ def test_counts_meet_the_catalogue_in_slices_of_runs(spark, sf001):
     assert any(re.search(r"MergeJoin \[appid#\d+L, pmod\(hash\(run_id", line) for line in lines)
 
 
+def test_copies_are_looked_for_after_the_shuffle_only(spark, sf001):
+    for name in ("decode_player_count", "decode_game_details", "dedupe_responses"):
+        before = _plan(getattr(jobs, name)(spark, sf001)).split("Exchange hashpartitioning")[1]
+        assert "Aggregate" not in before and "Sort" not in before
+
+
 def test_reports_pre_aggregate_before_the_catalogue_join(spark, sf001):
     plan = _plan(jobs.total_per_game(spark, sf001))
     join_at = plan.find("Join")
