@@ -109,9 +109,17 @@ def _caller(endpoint: str, transport: Transport, run_id: int):
 
 
 def replayed_answers(ids: DataFrame, endpoint: str, landed: DataFrame, run_id: int, at: datetime | None) -> DataFrame:
-    """The latest landed answer of each id, as if it were given now; the call fails where there is none."""
-    rows = landed.where(F.col("endpoint") == endpoint).join(ids, "appid", "left_semi")
-    latest = rows.groupBy("appid").agg(F.max(F.struct("fetched_at", "run_id", "status", "body", "error")).alias("_l"))
+    """The latest landed answer of each id, as if it were given now; the call fails where there is none.
+
+    The time of the latest answer is found first, without the bodies, so that only answers
+    of that time are sorted and not all that ever landed.
+    """
+    rows = landed.where(F.col("endpoint") == endpoint)
+    times = rows.groupBy("appid").agg(F.max("fetched_at").alias("_at")).join(ids, "appid", "left_semi")
+    # Stored, their size is known, and the landed answers need no shuffle to meet a small table.
+    times = tables.stage_table(times.withColumnRenamed("appid", "_id"), "latest-times")
+    newest = rows.join(times, (F.col("appid") == F.col("_id")) & F.col("fetched_at").eqNullSafe(F.col("_at")))
+    latest = newest.groupBy("appid").agg(F.max(F.struct("run_id", "status", "body", "error")).alias("_l"))
     missing = F.when(F.col("_l").isNull(), "NoAnswer").otherwise(F.col("_l.error"))
     return ids.join(latest, "appid", "left").select(
         F.lit(run_id).cast("long").alias("run_id"),

@@ -193,6 +193,17 @@ def test_copies_are_looked_for_after_the_shuffle_only(spark, sf001):
         assert "Aggregate" not in before and "Sort" not in before
 
 
+def test_replay_sorts_only_answers_of_the_latest_time(spark):
+    landed = responses_frame(spark, [
+        response(run, 10, "count", at, count_body(n))
+        for run, at, n in ((3, "2024-12-01 00:00:00", 1), (1, "2024-12-02 00:00:00", 2), (2, "2024-12-02 00:00:00", 3))
+    ])
+    ids = spark.createDataFrame([(10,), (11,)], "appid long")
+    answers = fetch.replayed_answers(ids, "count", landed, 9, dt.datetime(2024, 12, 3, tzinfo=dt.timezone.utc))
+    assert {r.appid: (r.run_id, r.body, r.error) for r in answers.collect()} == {10: (9, count_body(3), None), 11: (9, None, "NoAnswer")}
+    assert re.search(r"Join \[[^\n]*fetched_at", _plan(answers))
+
+
 def test_reports_pre_aggregate_before_the_catalogue_join(spark, sf001):
     plan = _plan(jobs.total_per_game(spark, sf001))
     join_at = plan.find("Join")
