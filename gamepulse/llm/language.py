@@ -12,8 +12,8 @@ How likely the letters of a text are under its languages tells whether it is wri
 any of them at all. The least likely labelled texts set the limit, and short texts, whose
 mean varies more, are given the benefit of the doubt.
 
-The model is fitted on about ``TRAINING_DOCS`` documents of each language, chosen
-by a hash of their key; this bounds the fit, while every whole text is judged.
+Both the trigrams and the limit come from all labelled documents. The limit costs a
+judgement of each, so it is found only where it is asked for.
 
 Null texts and texts without a letter are ``und`` with score 0. Without labelled
 documents every text is ``und``. Rows are judged one by one.
@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm.arrow import batch_udf
 
-TRAINING_DOCS = 3000
-TRAINING_TASKS = 8
 DOCS_AT_ONCE = 250
 SLOTS = 1 << 16
 ROUNDS = 8
@@ -63,45 +61,44 @@ class Model:
     limit: float = -np.inf  # mean log probability of a letter that texts in these languages reach
 
 
-def fit(docs: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id", per_lang: int = TRAINING_DOCS) -> Model:
-    """Trigram probabilities of each language, from labelled documents."""
-    spark = docs.sparkSession
-    labelled = docs.where(docs[lang].isNotNull())
-    found = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
-    if not found:
-        return Model([], np.zeros((SLOTS, 0), dtype=np.float32))
-    share = spark.createDataFrame(
-        [(name, min(1.0, per_lang / n)) for name, n in found.items()], "name string, share double"
-    )
-    draw = F.pmod(F.xxhash64(F.lit("training"), labelled[key]), F.lit(1 << 20)) / F.lit(1 << 20)
-    chosen = (
-        labelled.select(labelled[lang].alias("name"), labelled[text].alias("text"), draw.alias("draw"))
-        .join(F.broadcast(share), "name")
-        .where("draw < share AND text IS NOT NULL")
-        .select("name", "text")
-        .repartition(TRAINING_TASKS)
-    )
+def fit(docs: DataFrame, lang: str = "lang", text: str = "text", limit: bool = True) -> Model:
+    """Trigram probabilities of each language, from all labelled documents, and the ``limit`` of their likelihood."""
+    labelled = docs.where(docs[lang].isNotNull()).select(docs[lang].alias("name"), docs[text].alias("text"))
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for name, body in zip(*(c.to_pylist() for c in batch.columns)):
-                letters, slots = trigram_slots(np.frombuffer(f"{body} ".encode(), dtype=np.uint8))
+        for part in (batch.slice(k, DOCS_AT_ONCE) for batch in batches for k in range(0, len(batch), DOCS_AT_ONCE)):
+            seen: dict[str, list[np.ndarray]] = {}
+            for name, body in zip(*(c.to_pylist() for c in part.columns)):
+                data = b"" if body is None else f"{body} ".encode()
+                seen.setdefault(name, []).append(trigram_slots(np.frombuffer(data, dtype=np.uint8))[1])
+            for name, slots in seen.items():
                 total = totals.setdefault(name, np.zeros(SLOTS, dtype=np.int64))
-                total += np.bincount(slots, minlength=SLOTS)
-        names = list(totals)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array([totals[n].tobytes() for n in names], pa.binary())], ["name", "counts"]
-        )
-
+                total += np.bincount(np.concatenate(slots), minlength=SLOTS)
+        for name, total in totals.items():
+            slots = np.flatnonzero(total)
+            # A language without any text is still known by name.
+            slots = slots if len(slots) else np.zeros(1, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(slots), pa.string()), pa.array(slots, pa.int32()), pa.array(total[slots])], ["name", "slot", "n"]
+            )
+
+    parts = labelled.mapInArrow(count, "name string, slot int, n long")
+    sums = parts.groupBy("name", "slot").agg(F.sum("n").alias("n")).groupBy("name")
+    found = {r.name: r.counts for r in sums.agg(F.collect_list(F.struct("slot", "n")).alias("counts")).toLocalIterator()}
+    if not found:
+        return Model([], np.zeros((SLOTS, 0), dtype=np.float32))
     langs = sorted(found)
     counts = np.full((SLOTS, len(langs)), 0.5)
-    for name, packed in chosen.mapInArrow(count, "name string, counts binary").toLocalIterator():
-        counts[:, langs.index(name)] += np.frombuffer(packed, dtype=np.int64)
+    for k, name in enumerate(langs):
+        slots, n = np.array(found[name]).T
+        counts[slots, k] += n
     model = Model(langs, np.log(counts / counts.sum(axis=0)).astype(np.float32))
-    likelihood = chosen.select(languages(F.col("text"), model, spark)["likelihood"].alias("l"))
-    limit = likelihood.agg(F.percentile_approx("l", 1 / UNLIKELY, 10 * UNLIKELY)).first()[0]
-    return Model(langs, model.weights, -np.inf if limit is None else limit)
+    if not limit:
+        return model
+    likelihood = labelled.select(languages(F.col("text"), model, docs.sparkSession)["likelihood"].alias("l"))
+    least = likelihood.agg(F.percentile_approx("l", 1 / UNLIKELY, 10 * UNLIKELY)).first()[0]
+    return Model(langs, model.weights, -np.inf if least is None else least)
 
 
 def mixture_shares(odds: np.ndarray, doc: np.ndarray, begins: np.ndarray, shares: np.ndarray, rounds: int = ROUNDS):
@@ -213,6 +210,6 @@ def keep_identified(docs: DataFrame, model: Model, text: str = "text") -> DataFr
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, from the documents that aren't held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
-    model = fit(docs.where(~held_out(docs["doc_id"])))
+    model = fit(docs.where(~held_out(docs["doc_id"])), limit=False)
     found = docs.select("doc_id", held_out(docs["doc_id"]).alias("held_out"), languages(docs["text"], model, spark).alias("f"))
     return found.select("doc_id", "held_out", F.col("f.lang").alias("lang_pred"), "f.score", "f.langs", "f.shares")

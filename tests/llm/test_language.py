@@ -69,6 +69,13 @@ def test_mixtures_stay_and_unknown_languages_go(spark, docs):
     assert stayed.get("es", 0) <= 0.02 * given["es"]
 
 
+def test_every_labelled_text_counts(spark):
+    many = spark.range(7000).selectExpr("id AS doc_id", "'abc' AS text", "'x' AS lang")
+    weights = language.fit(many, limit=False).weights[:, 0]
+    # Each text has the same four trigrams; those never seen count as half a one.
+    assert np.exp(weights.max() - weights.min()) == pytest.approx(7000.5 / 0.5, rel=1e-3)
+
+
 def test_without_labels_or_rows(spark, docs):
     empty = language.fit(docs.limit(0))
     assert empty.langs == []
