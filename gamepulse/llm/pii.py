@@ -192,15 +192,15 @@ def read_texts(texts: list[str], model: tagger.Parameters) -> tuple[np.ndarray,
     for width in np.unique(widths[left > 0]):
         chosen = np.flatnonzero((widths == width) & (left > 0))
         for some in np.split(chosen, range(WINDOWS_AT_ONCE, len(chosen), WINDOWS_AT_ONCE)):
-            column = np.arange(width)
-            inside = column < left[some, None]
-            places = np.where(inside, (begins[text_of[some]] + starts[some])[:, None] + column, 0)
-            tags = tagger.decode(np.where(inside, classes[places], tagger.PADDING), model)
-            # Half of an overlap belongs to each of its two windows.
-            first = np.where(starts[some] > 0, OVERLAP // 2, 0)[:, None]
-            last = np.where(left[some] > READ, READ - OVERLAP // 2, READ)[:, None]
-            own = inside & (column >= first) & (column < last)
-            line[places[own]] = tags[own]
+            places = list(zip((begins[text_of[some]] + starts[some]).tolist(), starts[some].tolist(), left[some].tolist()))
+            chars = np.full((len(some), width), tagger.PADDING, dtype=np.uint8)
+            for row, (at, _, rest) in zip(chars, places):
+                row[:rest] = classes[at : at + min(rest, width)]
+            for row, (at, start, rest) in zip(tagger.decode(chars, model), places):
+                # Half of an overlap belongs to each of its two windows.
+                first = OVERLAP // 2 if start else 0
+                last = READ - OVERLAP // 2 if rest > READ else min(rest, width)
+                line[at + first : at + last] = row[first:last]
     return line, begins
 
 

@@ -138,50 +138,57 @@ def train(
 def read_both_ways(chars: np.ndarray, p: Parameters) -> np.ndarray:
     """The hidden states of ``run_lstm`` in both directions, by time, without a trace.
 
-    Both directions advance in one step, and all four gates share one tanh: the weights of
-    the first three are halved, as a sigmoid is a tanh of half its argument.
+    Each gate has an array of its own, so that every operation runs over adjacent numbers.
+    All four share one tanh: the weights of the first three are halved, as a sigmoid is a
+    tanh of half its argument.
     """
     size = p["ahead_state"].shape[0]
-    half = np.where(np.arange(4 * size) < 3 * size, 0.5, 1.0).astype(np.float32)
-    given, kept = (np.stack([p[f"ahead_{part}"], p[f"back_{part}"]]) * half for part in ("in", "state"))
+    half = np.array([0.5, 0.5, 0.5, 1], dtype=np.float32)[:, None, None]
     n, steps = chars.shape
-    by_time = np.ascontiguousarray(chars.T)
+    by_time = np.ascontiguousarray(chars.T).astype(np.intp)
     states = np.empty((2, steps, n, size), dtype=np.float32)
-    h, c = np.zeros((2, 2, n, size), dtype=np.float32)
-    z = np.empty((2, n, 4 * size), dtype=np.float32)
-    for t in range(steps):
-        np.matmul(h, kept, out=z)
-        z[0] += given[0][by_time[t]]
-        z[1] += given[1][by_time[-t - 1]]
-        np.tanh(z, out=z)
-        gates = z[:, :, : 3 * size]
-        gates *= 0.5
-        gates += 0.5
-        c *= z[:, :, size : 2 * size]
-        c += z[:, :, :size] * z[:, :, 3 * size :]
-        np.tanh(c, out=h)
-        h *= z[:, :, 2 * size : 3 * size]
-        states[0, t], states[1, -t - 1] = h
+    for way, out in zip(("ahead", "back"), states):
+        given, kept = (p[f"{way}_{part}"].reshape(-1, 4, size).transpose(1, 0, 2) * half for part in ("in", "state"))
+        rows, first = given.reshape(-1, size), np.arange(4)[:, None] * given.shape[1]
+        h, c = np.zeros((2, n, size), dtype=np.float32)
+        z, added = np.empty((2, 4, n, size), dtype=np.float32)
+        for t in range(steps) if way == "ahead" else reversed(range(steps)):
+            np.matmul(h, kept, out=z)
+            # Without a mode that can't fail, numpy would fill a copy first.
+            z += np.take(rows, by_time[t] + first, axis=0, out=added, mode="clip")
+            np.tanh(z, out=z)
+            gates = z[:3]
+            gates *= 0.5
+            gates += 0.5
+            i, f, o, new = z
+            c *= f
+            i *= new
+            c += i
+            np.tanh(c, out=h)
+            h *= o
+            out[t] = h
     return states
 
 
 def decode(chars: np.ndarray, p: Parameters) -> np.ndarray:
     """The most likely tags of each window (Viterbi)."""
-    ahead, back = read_both_ways(chars, p)
-    size = ahead.shape[2]
-    scores = (ahead @ p["out"][:size] + back @ p["out"][size:] + p["bias"]).transpose(0, 2, 1)
-    steps, n_tags, n = scores.shape
-    best, came = scores[0], np.empty((steps, n_tags, n), dtype=np.int8)
+    ahead, back = read_both_ways(chars, p).transpose(0, 1, 3, 2)
+    size, moves = ahead.shape[1], p["moves"][:, :, None]
+    best = p["out"][:size].T @ ahead
+    best += p["out"][size:].T @ back
+    best += p["bias"][:, None]
+    steps, _, n = best.shape
     for t in range(1, steps):
-        # The best way into each tag, found by comparing one earlier tag after another.
-        top, source = best[0] + p["moves"][0][:, None], np.zeros((n_tags, n), dtype=np.int8)
-        for tag in range(1, n_tags):
-            path = best[tag] + p["moves"][tag][:, None]
-            source[path > top] = tag
-            np.maximum(top, path, out=top)
-        came[t], best = source, top + scores[t]
-    tags = np.empty((steps, n), dtype=np.int64)
-    tags[-1] = best.argmax(axis=0)
-    for t in range(steps - 1, 0, -1):
-        tags[t - 1] = came[t, tags[t], np.arange(n)]
-    return tags.T
+        best[t] += (best[t - 1][:, None] + moves).max(axis=0)
+    last = best[-1].argmax(axis=0)
+    # Where tag 0 comes last and is always best reached from itself, it is the tag of the whole window.
+    stays = best[:-1, 0] + moves[0, 0] >= (best[:-1, 1:] + moves[1:, 0]).max(axis=1, initial=-np.inf)
+    marked = np.flatnonzero((last > 0) | ~stays.all(axis=0))
+    tags = np.zeros((n, steps), dtype=np.uint8)
+    if len(marked):
+        best, tag = best[:, :, marked], last[marked]
+        tags[marked, -1] = tag
+        for t in range(steps - 1, 0, -1):
+            tag = (best[t - 1] + moves[:, tag, 0]).argmax(axis=0)
+            tags[marked, t - 1] = tag
+    return tags

@@ -1,5 +1,6 @@
 import itertools
 import re
+import time
 
 import numpy as np
 import pytest
@@ -101,6 +102,32 @@ def test_both_directions_equal_the_traced_ones():
         assert np.allclose(states.transpose(1, 0, 2), tagger.run_lstm(chars, p, way), atol=1e-5)
 
 
+def test_windows_with_and_without_marks_are_decoded_alike():
+    rng = np.random.default_rng(3)
+    p = tagger.new_parameters(3, 4, rng)
+    p["bias"] = np.array([1.2, 0, 0], dtype=np.float32)
+    p["out"] *= 20
+    chars = rng.integers(0, tagger.N_CLASSES, (300, 12))
+    together = tagger.decode(chars, p)
+    assert 0 < together.any(axis=1).sum() < len(chars)
+    assert all((tagger.decode(chars[k : k + 1], p)[0] == together[k]).all() for k in range(len(chars)))
+
+
+def test_reading_takes_far_less_time_than_the_traced_way():
+    rng = np.random.default_rng(4)
+    p = tagger.new_parameters(5, 12, rng)
+    chars = rng.integers(0, tagger.N_CLASSES, (1000, 64))
+
+    def seconds(work):
+        begin = time.process_time()
+        work()
+        return time.process_time() - begin
+
+    traced = lambda: [tagger.run_lstm(chars, p, way) for way in ("ahead", "back")]
+    ratios = [seconds(lambda: tagger.read_both_ways(chars, p)) / seconds(traced) for _ in range(15)]
+    assert np.median(ratios) < 0.45
+
+
 @pytest.fixture(scope="module")
 def model(spark, data_root):
     return pii.train_model(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
