@@ -64,9 +64,11 @@ def word_codes(text: str | None) -> np.ndarray:
 
 def shingle_hashes(codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of five words."""
+    codes = codes.astype(np.uint64)
     total = np.zeros(max(0, len(codes) - SHINGLE_WORDS + 1), dtype=np.uint64)
     for k in range(SHINGLE_WORDS):
-        total = (total ^ codes[k : k + len(total)]) * MIX
+        total ^= codes[k : k + len(total)]
+        total *= MIX
         total ^= total >> np.uint64(29)
     return total
 
@@ -169,14 +171,27 @@ def places_in(others: np.ndarray, shingles: np.ndarray, ahead: int) -> np.ndarra
     Of several places it is the one nearest to the shingle's own place moved by ``ahead``.
     """
     size = len(others)
-    values, ranks = np.unique(others, return_inverse=True)
-    rank = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-    keys = np.sort(ranks * size + np.arange(size))
-    wanted = rank * size + np.clip(np.arange(len(shingles)) + ahead, 0, size - 1)
-    after = np.minimum(np.searchsorted(keys, wanted), size - 1)
-    before, after = keys[np.maximum(after - 1, 0)], keys[after]
-    earlier = (before // size == rank) & ((after // size != rank) | (wanted - before < after - wanted))
-    return np.where(values[rank] == shingles, np.where(earlier, before, after) % size, NOWHERE)
+    wanted = np.minimum(np.maximum(np.arange(ahead, ahead + len(shingles)), 0), size - 1)
+    places = np.where(others[wanted] == shingles, wanted, NOWHERE)
+    # Most shingles of a copied passage lie just there; only the others are looked up.
+    rest = np.flatnonzero(places == NOWHERE)
+    if not len(rest):
+        return places
+    order = np.argsort(others, kind="stable")
+    ordered = others[order]
+    near = np.minimum(np.searchsorted(ordered, shingles[rest]), size - 1)
+    known = ordered[near] == shingles[rest]
+    rest, near = rest[known], near[known]
+    if len(rest):
+        ranks = np.zeros(size, dtype=np.int64)
+        np.cumsum(ordered[1:] != ordered[:-1], out=ranks[1:])
+        keys, rank = ranks * size + order, ranks[near]
+        aim = rank * size + wanted[rest]
+        after = np.minimum(np.searchsorted(keys, aim), size - 1)
+        before, after = keys[np.maximum(after - 1, 0)], keys[after]
+        earlier = (before // size == rank) & ((after // size != rank) | (aim - before < after - aim))
+        places[rest] = np.where(earlier, before, after) % size
+    return places
 
 
 def similar_paragraphs(shingles: np.ndarray, others: np.ndarray, similarity: float, ahead: int = 0) -> np.ndarray:
@@ -186,26 +201,40 @@ def similar_paragraphs(shingles: np.ndarray, others: np.ndarray, similarity: flo
     """
     enough = shared_shingles(similarity)
     places = places_in(others, shingles, ahead)
-    shared = np.cumsum(np.r_[0, places != NOWHERE])
-    starts = np.flatnonzero(shared[SHINGLES:] - shared[:-SHINGLES] >= enough)
-    found = [starts[:0]]
-    for some in np.split(starts, range(PARAGRAPHS_AT_ONCE, len(starts), PARAGRAPHS_AT_ONCE)):
+
+    def dense(hits: np.ndarray) -> np.ndarray:
+        """Whether each paragraph has enough of these shingles."""
+        total = np.zeros(len(hits) + 1, dtype=np.int64)
+        np.cumsum(hits, out=total[1:])
+        return total[SHINGLES:] - total[:-SHINGLES] >= enough
+
+    found = dense(places != NOWHERE)
+    if not found.any():
+        return np.flatnonzero(found)
+    # Shingles that all moved by the same distance lie within one paragraph there.
+    unsure = np.flatnonzero(found & ~dense(places == np.arange(ahead, ahead + len(places))))
+    for k in range(0, len(unsure), PARAGRAPHS_AT_ONCE):
+        some = unsure[k : k + PARAGRAPHS_AT_ONCE]
         inside = np.sort(sliding_window_view(places, SHINGLES)[some], axis=1)
         # Enough shared shingles must lie within the length of one paragraph there.
         spans = inside[:, enough - 1 :] - inside[:, : SHINGLES - enough + 1]
-        found.append(some[spans.min(axis=1) < SHINGLES])
-    return np.concatenate(found)
+        found[some] = spans.min(axis=1) < SHINGLES
+    return np.flatnonzero(found)
 
 
 def repeated_runs(own: np.ndarray, other: np.ndarray, ahead: int = 0, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
     """Word ranges of ``own`` in paragraphs that ``other`` repeats ``ahead`` words later, given their word codes."""
-    mine, theirs = shingle_hashes(own), shingle_hashes(other)
-    if min(len(mine), len(theirs)) < SHINGLES or np.isin(mine, theirs).sum() < shared_shingles(similarity):
+    if min(len(own), len(other)) < PARAGRAPH_WORDS:
         return []
+    both = shingle_hashes(np.concatenate([own, other]))
+    mine, theirs = both[: len(own) - SHINGLE_WORDS + 1], both[len(own) :]
+    starts = similar_paragraphs(mine, theirs, similarity, ahead)
     # One short run of a word in the other text must not answer for many in this one.
-    if not len(similar_paragraphs(theirs, mine, similarity, -ahead)):
+    if not len(starts) or not len(similar_paragraphs(theirs, mine, similarity, -ahead)):
         return []
-    return joined_ranges([(int(s), int(s) + PARAGRAPH_WORDS) for s in similar_paragraphs(mine, theirs, similarity, ahead)])
+    gaps = np.flatnonzero(starts[1:] - starts[:-1] > PARAGRAPH_WORDS)
+    begins, lasts = [starts[0], *starts[gaps + 1]], [*starts[gaps], starts[-1]]
+    return [(int(a), int(b) + PARAGRAPH_WORDS) for a, b in zip(begins, lasts)]
 
 
 def joined_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
